@@ -48,8 +48,11 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# CSV has no NULL: a quoted empty field "" must read back as '', so the NULL marker on read is
+# a NUL character, which text fields do not hold.
 CSV_READ_OPTIONS = {
     "header": "true",
+    "nullValue": "\u0000",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
