@@ -54,9 +54,9 @@ def _int(c: str) -> F.Column:
     return F.col(c).try_cast("int")
 
 
-def plays_by_session(valid: DataFrame) -> DataFrame:
-    """One row per (session_id, item_in_session): artist, song_title, song_length (32-bit float)."""
-    rows = valid.select(
+def session_rows(valid: DataFrame) -> DataFrame:
+    """Typed plays keyed by (session_id, item_in_session), each with its replacement order."""
+    return valid.select(
         _int("sessionId").alias("session_id"),
         _int("itemInSession").alias("item_in_session"),
         F.col("artist"),
@@ -64,8 +64,19 @@ def plays_by_session(valid: DataFrame) -> DataFrame:
         F.col("length").try_cast("float").alias("song_length"),
         _replacement_order(["song", "artist"]).alias("_order"),
     )
-    return _one_per_key(rows, ["session_id", "item_in_session"], ["artist", "song_title", "song_length"],
-                        F.col("_order"))
+
+
+SESSION_VALUES = ["artist", "song_title", "song_length"]
+
+
+def one_row_per_session_key(rows: DataFrame) -> DataFrame:
+    """The last row per (session_id, item_in_session) in replacement order, order kept."""
+    return _one_per_key(rows, ["session_id", "item_in_session"], SESSION_VALUES + ["_order"], F.col("_order"))
+
+
+def plays_by_session(valid: DataFrame) -> DataFrame:
+    """One row per (session_id, item_in_session): artist, song_title, song_length (32-bit float)."""
+    return one_row_per_session_key(session_rows(valid)).drop("_order")
 
 
 def plays_by_user_session(valid: DataFrame) -> DataFrame:
