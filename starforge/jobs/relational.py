@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starforge.plans import relational as rel
 from starforge.plans import relational_load as load
 from starforge.session import new_work_dir
-from starforge.sinks import read_parquet, row_counts, write_parquet
+from starforge.sinks import read_parquet, write_parquet
 from starforge.sources import tables as raw
 from starforge.specs import SONGPLAYS_SCHEMA
 
@@ -86,8 +86,8 @@ def relational_star_load(spark: SparkSession, folder: str) -> DataFrame:
     """Incremental, key-checked star load into a new store; row counts of the five tables."""
     inputs, users, songs, loaded = _store_inputs(spark, folder)
     root = new_work_dir(spark, "relational-store")
-    paths = load.run_load(spark, inputs, root, users, songs, loaded)
-    return load.star_counts(spark, paths)
+    record = load.run_load(spark, inputs, root, users, songs, loaded)
+    return load.star_counts(spark, record)
 
 
 def relational_load_rerun(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,8 +95,8 @@ def relational_load_rerun(spark: SparkSession, folder: str) -> DataFrame:
     inputs, users, songs, loaded = _store_inputs(spark, folder)
     root = new_work_dir(spark, "relational-store")
     load.run_load(spark, inputs, root, users, songs, loaded)
-    paths = load.run_load(spark, inputs, root, users, songs, loaded)
-    return load.star_counts(spark, paths)
+    record = load.run_load(spark, inputs, root, users, songs, loaded)
+    return load.star_counts(spark, record)
 
 
 DAILY_SCHEMA = "day date, facts_added bigint, users_total bigint, time_total bigint"
@@ -111,7 +111,7 @@ def incremental_daily_load(spark: SparkSession, folder: str) -> DataFrame:
     """
     records = raw.song_records(spark, folder)
     events = raw.activity_log(spark, folder).withColumn(
-        "_day", F.to_date(F.regexp_extract("source_file", r"(\d{4}-\d{2}-\d{2})", 1)))
+        "_day", F.regexp_extract("source_file", r"(\d{4}-\d{2}-\d{2})", 1).try_cast("date"))
     users, songs = raw.user_dim(spark, folder), raw.song_dim(spark, folder)
     nothing_loaded = raw.loaded_files(spark, folder).where(F.lit(False))
     root = new_work_dir(spark, "daily-store")
@@ -122,11 +122,9 @@ def incremental_daily_load(spark: SparkSession, folder: str) -> DataFrame:
     rows = []
     for day in days:
         todays = events.where(F.col("_day") == F.lit(day)).drop("_day")
-        paths = load.run_load(spark, load.RawInputs(no_records, todays), root, users, songs,
-                              nothing_loaded, records)
-        star = load.read_star(spark, paths[-1], paths[:-1])
-        added = spark.read.schema(load.RELATIONAL_STAR["songplays"].schema).parquet(f"{paths[-1]}/songplays").count()
-        rows.append((day, added, star["users"].count(), star["time"].count()))
+        record = load.run_load(spark, load.RawInputs(no_records, todays), root, users, songs,
+                               nothing_loaded, records)
+        rows.append((day, record["songplays_added"], record["users"], record["time"]))
     return spark.createDataFrame(rows, DAILY_SCHEMA)
 
 

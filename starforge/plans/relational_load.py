@@ -15,11 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.operators.checks import assert_primary_key, assert_references
+from functools import reduce
+
+from starforge.operators.checks import ConstraintViolation, duplicate_keys, orphans
 from starforge.operators.filters import plays
 from starforge.plans import relational as rel
-from starforge.sinks import read_parquet, row_counts, write_parquet
+from starforge.sinks import read_parquet, write_parquet
 from starforge.specs import (
+    COUNTS_SCHEMA,
     LOADED_FILES_SCHEMA,
     RELATIONAL_STAR,
     struct,
@@ -27,7 +30,12 @@ from starforge.specs import (
 from pyspark.sql.types import IntegerType, LongType, StringType
 
 STAR_TABLES = ("songplays", "users", "songs", "artists", "time")
-COMMITS_SCHEMA = struct(("version", LongType()), ("path", StringType()))
+# One row per committed version: its folder, the next fact id, and table sizes after it.
+COMMITS_SCHEMA = struct(
+    ("version", LongType()), ("path", StringType()), ("next_id", LongType()),
+    ("songplays", LongType()), ("users", LongType()), ("songs", LongType()), ("artists", LongType()),
+    ("time", LongType()), ("songplays_added", LongType()),
+)
 REJECTED_SCHEMA = struct(("source_file", StringType()), ("line_in_file", IntegerType()), ("reason", StringType()))
 
 
@@ -54,20 +62,21 @@ class StarState:
     loaded_files: DataFrame
     version: int = 0
     paths: tuple = ()
+    last: dict | None = None
 
 
 APPENDED = ("songplays", "time", "loaded_files")
 
 
-def committed(spark: SparkSession, root: str) -> list[str]:
-    """Paths of a store's committed versions, oldest first; empty for a new store."""
+def committed(spark: SparkSession, root: str) -> list[dict]:
+    """Commit records of a store, oldest first (one small row per committed load); empty for a new store."""
     try:
         commits = spark.read.schema(COMMITS_SCHEMA).parquet(f"{root}/commits")
     except Exception as exc:  # a store with no commit yet has no commits folder
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return []
         raise
-    return [r["path"] for r in commits.orderBy("version").collect()]
+    return [r.asDict() for r in commits.orderBy("version").collect()]
 
 
 def _schema(name: str):
@@ -77,7 +86,8 @@ def _schema(name: str):
 def read_state(spark: SparkSession, root: str, initial_users: DataFrame, initial_songs: DataFrame,
                initial_loaded: DataFrame) -> StarState:
     """The committed state of a store, or the initial stored dimensions for a new store."""
-    paths = committed(spark, root)
+    commits = committed(spark, root)
+    paths = [c["path"] for c in commits]
     initial_loaded = initial_loaded.select("file_path", "file_kind", F.col("loaded_at").cast("timestamp"))
     if not paths:
         return StarState(users=initial_users, songs=initial_songs, time=None, songplays=None,
@@ -92,7 +102,7 @@ def read_state(spark: SparkSession, root: str, initial_users: DataFrame, initial
         songs=read_parquet(spark, f"{last}/songs", RELATIONAL_STAR["songs"].schema),
         time=appended("time"), songplays=appended("songplays"),
         loaded_files=initial_loaded.unionByName(appended("loaded_files")),
-        version=len(paths), paths=tuple(paths),
+        version=len(paths), paths=tuple(paths), last=commits[-1],
     )
 
 
@@ -121,10 +131,7 @@ def merge_step(inputs: RawInputs, state: StarState, all_records: DataFrame) -> d
     new_time = rel.build_time(events)
     if state.time is not None:
         new_time = new_time.join(state.time.select("start_time"), on="start_time", how="left_anti")
-    start = 1
-    if state.songplays is not None:
-        top = state.songplays.agg(F.max("songplay_id")).collect()[0][0]
-        start = (top or 0) + 1
+    start = state.last["next_id"] if state.last else 1
     facts = rel.build_songplays(events, rel.match_catalog(songs, artists), start_id=start)
     finished = (
         records.select(F.col("source_file").alias("file_path"), F.lit("song").alias("file_kind"))
@@ -138,33 +145,63 @@ def merge_step(inputs: RawInputs, state: StarState, all_records: DataFrame) -> d
     }
 
 
-def check_star(spark: SparkSession, path: str, previous: tuple = ()) -> None:
-    """Keys unique and not NULL; every new fact's references present in the dimensions."""
-    tables = read_star(spark, path, previous)
-    new_facts = read_parquet(spark, f"{path}/songplays", RELATIONAL_STAR["songplays"].schema)
+def audit_version(spark: SparkSession, path: str, previous: tuple = ()) -> dict[str, int]:
+    """Check keys and references of a written version and count its rows, in one Spark job.
+
+    Dimensions are checked whole; the fact and time keys only in this version's new rows,
+    which are disjoint from older ones by construction (ids continue, keys are anti-joined).
+    Returns offender counts under ``key:<table>`` and ``ref:<column>`` and the row counts of
+    the whole dimensions and of the new fact and time rows.
+    """
+    star = read_star(spark, path, previous)
+    new = {name: read_parquet(spark, f"{path}/{name}", RELATIONAL_STAR[name].schema) for name in ("songplays", "time")}
+    parts = []
+
+    def count_as(df, label):
+        parts.append(df.agg(F.count(F.lit(1)).cast("long").alias("n")).select(F.lit(label).alias("what"), "n"))
+
     for name, spec in RELATIONAL_STAR.items():
-        df = new_facts if name == "songplays" else tables[name]
-        assert_primary_key(df, list(spec.key), name)
+        count_as(duplicate_keys(new.get(name, star[name]), list(spec.key)), f"key:{name}")
     for col, (parent, parent_col) in RELATIONAL_STAR["songplays"].references.items():
-        assert_references(new_facts, tables[parent], col, parent_col, "songplays",
-                          no_reference=("",) if col == "user_id" else ())
+        count_as(orphans(new["songplays"], star[parent], col, parent_col,
+                         no_reference=("",) if col == "user_id" else ()), f"ref:{col}")
+    for name in STAR_TABLES:
+        count_as(new.get(name, star[name]), f"rows:{name}")
+    return {r["what"]: r["n"] for r in reduce(lambda a, b: a.unionByName(b), parts).collect()}
 
 
 def run_load(spark: SparkSession, inputs: RawInputs, root: str, initial_users: DataFrame,
              initial_songs: DataFrame, initial_loaded: DataFrame, all_records: DataFrame | None = None,
-             check: bool = True) -> tuple[str, ...]:
-    """Merge one batch of raw inputs into the store at ``root``; returns the committed version paths."""
+             check: bool = True) -> dict:
+    """Merge one batch of raw inputs into the store at ``root``; returns the new commit record.
+
+    A failing key or reference check raises before the commit, so the version never
+    becomes current and the stored tables stay as they were.
+    """
     state = read_state(spark, root, initial_users, initial_songs, initial_loaded)
     version = state.version + 1
     path = f"{root}/v{version:06d}"
     tables = merge_step(inputs, state, all_records if all_records is not None else inputs.records)
     for name, df in tables.items():
         write_parquet(df, f"{path}/{name}")
+    audit = audit_version(spark, path, state.paths)
     if check:
-        check_star(spark, path, state.paths)
-    commit = spark.createDataFrame([(version, path)], COMMITS_SCHEMA)
+        bad = {k: v for k, v in audit.items() if not k.startswith("rows:") and v}
+        if bad:
+            raise ConstraintViolation(f"load {path} breaks keys or references: {bad}")
+    last = state.last or {"next_id": 1, "songplays": 0, "time": 0}
+    record = {
+        "version": version, "path": path,
+        "next_id": last["next_id"] + audit["rows:songplays"],
+        "songplays": last["songplays"] + audit["rows:songplays"],
+        "users": audit["rows:users"], "songs": audit["rows:songs"], "artists": audit["rows:artists"],
+        "time": last["time"] + audit["rows:time"],
+        "songplays_added": audit["rows:songplays"],
+        "paths": state.paths + (path,),
+    }
+    commit = spark.createDataFrame([tuple(record[f] for f in COMMITS_SCHEMA.fieldNames())], COMMITS_SCHEMA)
     commit.coalesce(1).write.mode("append").parquet(f"{root}/commits")
-    return state.paths + (path,)
+    return record
 
 
 def read_star(spark: SparkSession, last: str, previous: tuple = ()) -> dict[str, DataFrame]:
@@ -180,6 +217,7 @@ def read_star(spark: SparkSession, last: str, previous: tuple = ()) -> dict[str,
     return out
 
 
-def star_counts(spark: SparkSession, paths: tuple) -> DataFrame:
-    """(table_name, row_count) of the five star tables after the last of ``paths``."""
-    return row_counts(spark, read_star(spark, paths[-1], paths[:-1]))
+def star_counts(spark: SparkSession, record: dict) -> DataFrame:
+    """(table_name, row_count) of the five star tables after a commit, as counted from the
+    written files when the load was checked."""
+    return spark.createDataFrame([(name, record[name]) for name in STAR_TABLES], COUNTS_SCHEMA)
