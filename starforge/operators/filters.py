@@ -42,3 +42,22 @@ def key_lookup(df: DataFrame, **equals) -> DataFrame:
     for name, value in equals.items():
         cond = cond & (F.col(name) == F.lit(value))
     return df.where(cond)
+
+
+def project(df: DataFrame, mapping: dict) -> DataFrame:
+    """Select, rename and derive: {output name: input column name or Column}."""
+    return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()])
+
+
+def project_positions(df: DataFrame, positions: list[int], names: list[str] | None = None) -> DataFrame:
+    """Keep columns by position (0-based), optionally renaming them."""
+    picked = df.select(*[df.columns[i] for i in positions])
+    return picked.toDF(*names) if names else picked
+
+
+def concat_batches(*frames: DataFrame) -> DataFrame:
+    """Concatenate batches with the same columns, keeping duplicates."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

@@ -29,6 +29,24 @@ def upsert_rows(target: DataFrame, new: DataFrame, key: list[str], order: list[s
     return both.groupBy(*key).agg(win).select(*key, *[F.col(f"_w.{c}").alias(c) for c in cols])
 
 
+def upsert_columns(target: DataFrame, new: DataFrame, key: list[str], update: list[str], order: list[str]) -> DataFrame:
+    """ON CONFLICT DO UPDATE of some columns: ``update`` columns take the value of the last row
+    in ``order`` (even NULL); the other columns keep the first value (the stored row's, when
+    there is one). Stored rows come before every new row."""
+    cols = [c for c in target.columns if c not in key]
+    kept = [c for c in cols if c not in update]
+    stored = target.select(*key, *cols, F.lit(0).alias("_batch"),
+                           *[F.lit(None).cast(new.schema[o].dataType).alias(o) for o in order])
+    both = stored.unionByName(new.select(*key, *cols, F.lit(1).alias("_batch"), *order))
+    position = F.struct("_batch", *order)
+    picked = both.groupBy(*key).agg(
+        F.min_by(F.struct(*kept), position).alias("_k") if kept else F.lit(None).alias("_k"),
+        F.max_by(F.struct(*update), position).alias("_u"),
+    )
+    return picked.select(*key, *[F.col(f"_k.{c}").alias(c) for c in kept],
+                         *[F.col(f"_u.{c}").alias(c) for c in update]).select(*target.columns)
+
+
 def unique_ids(df: DataFrame, name: str, start: int = 0) -> DataFrame:
     """Unique 64-bit ids with gaps, computed without a shuffle."""
     return df.withColumn(name, F.monotonically_increasing_id() + F.lit(start))

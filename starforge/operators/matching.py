@@ -7,6 +7,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.functions.numeric import round_half_even
+
 
 def attach_artist_name(songs: DataFrame, artists: DataFrame) -> DataFrame:
     """Each song with its artist row's name; songs whose artist has no row drop out."""
@@ -38,7 +40,7 @@ def lookup_song(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     ``catalog`` holds (title, name, duration int, song_id, artist_id) with one row per
     (title, name, duration), so no play gains rows.
     """
-    cond = title_artist_length_condition(plays, catalog, F.bround(plays["length"]))
+    cond = title_artist_length_condition(plays, catalog, round_half_even(plays["length"]))
     return plays.join(catalog, cond, "inner").select(plays["*"], catalog["song_id"], catalog["artist_id"])
 
 

@@ -18,6 +18,7 @@ from starforge.functions.time import (
     utc_wall_clock,
     utc_wall_clock_of,
 )
+from starforge.functions.numeric import round_half_up_int
 from starforge.operators.dedupe import first_by_key
 from starforge.operators.filters import known_user, plays
 from starforge.operators.keys import dense_ids, insert_ignore
@@ -36,11 +37,6 @@ SONG_COLUMNS = ["song_id", "title", "artist_id", "year", "duration"]
 ARTIST_COLUMNS = ["artist_id", "name", "location", "latitude", "longitude"]
 
 
-def round_half_up_int(c) -> F.Column:
-    """Store a duration in an integer column: nearest whole second, halves away from zero."""
-    return F.round(c).cast("int")
-
-
 def first_song_records(records: DataFrame) -> DataFrame:
     """Each non-NULL song id with its first record in arrival order (duration unrounded)."""
     return first_by_key(records.where(F.col("song_id").isNotNull()), ["song_id"], ARRIVAL_ORDER,

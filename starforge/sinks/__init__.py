@@ -81,6 +81,24 @@ def create_namespace(spark: SparkSession, name: str, location: str | None = None
     return name
 
 
+def create_tables(spark: SparkSession, specs: list[TableSpec], database: str | None = None) -> list[str]:
+    """Create typed, empty Parquet tables if absent, in the given order (parents first)."""
+    names = []
+    for spec in specs:
+        name = f"{database}.{spec.name}" if database else spec.name
+        if not spark.catalog.tableExists(name):
+            spark.catalog.createTable(name, schema=spec.schema, source="parquet")
+        names.append(name)
+    return names
+
+
+def sql_over_views(spark: SparkSession, sql: str, args: dict | None = None, **frames: DataFrame) -> DataFrame:
+    """Name DataFrames as temporary views and query them in SQL (with named parameters)."""
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql, args=args or None)
+
+
 def drop_tables(spark: SparkSession, names: list[str]) -> None:
     """Drop tables if present, facts before their dimensions (pass them in that order)."""
     for name in names:

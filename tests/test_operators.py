@@ -75,3 +75,43 @@ def test_title_join_fans_out_and_title_artist_join_does_not(spark):
     ev = events(spark, [play("f", 0)])
     assert matching.join_on_title(ev, recs.select("title", "song_id")).count() == 2
     assert matching.join_on_title_artist(ev, recs).count() == 1
+
+
+def test_upsert_columns_updates_listed_columns_even_to_null(spark):
+    from starforge.operators.keys import upsert_columns
+
+    target = spark.createDataFrame([("1", "Old", "free")], "id string, name string, level string")
+    new = spark.createDataFrame([("1", "New", None, 1), ("2", "Two", "paid", 1)], "id string, name string, level string, o int")
+    got = sorted(upsert_columns(target, new, ["id"], ["level"], ["o"]).collect())
+    assert got == [("1", "Old", None), ("2", "Two", "paid")]
+    again = sorted(upsert_columns(spark.createDataFrame(got, "id string, name string, level string"), new, ["id"], ["level"], ["o"]).collect())
+    assert again == got
+
+
+def test_positional_projection_and_batches(spark):
+    from starforge.operators.filters import concat_batches, project, project_positions
+
+    df = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int")
+    assert project_positions(df, [0, 2], ["x", "z"]).columns == ["x", "z"]
+    assert project(df, {"s": F.col("a") + F.col("b"), "c": "c"}).first() == (3, 3)
+    assert concat_batches(df, df).count() == 2
+
+
+def test_tables_and_views(spark):
+    import uuid
+
+    from starforge.sinks import create_namespace, create_tables, drop_tables, sql_over_views
+    from starforge.specs import WAREHOUSE_STAR
+
+    db = f"t_{uuid.uuid4().hex[:8]}"
+    current = spark.catalog.currentDatabase()
+    try:
+        create_namespace(spark, db)
+        create_tables(spark, [WAREHOUSE_STAR["users"], WAREHOUSE_STAR["songplays"]], db)
+        assert spark.table(f"{db}.users").count() == 0
+        drop_tables(spark, [f"{db}.songplays", f"{db}.users"])
+        assert not spark.catalog.tableExists(f"{db}.users")
+    finally:
+        spark.catalog.setCurrentDatabase(current)
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    assert sql_over_views(spark, "SELECT sum(x) FROM t WHERE x > :m", {"m": 1}, t=df).first()[0] == 2
