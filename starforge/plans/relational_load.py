@@ -35,7 +35,11 @@ COMMITS_SCHEMA = struct(
     ("version", LongType()), ("path", StringType()), ("next_id", LongType()),
     ("songplays", LongType()), ("users", LongType()), ("songs", LongType()), ("artists", LongType()),
     ("time", LongType()), ("songplays_added", LongType()),
+    ("songs_path", StringType()), ("artists_path", StringType()),
 )
+# Dimensions that only the catalog changes: a load with no pending catalog record keeps
+# pointing at the folders of an earlier version instead of rewriting them.
+CATALOG_DIMENSIONS = ("songs", "artists")
 REJECTED_SCHEMA = struct(("source_file", StringType()), ("line_in_file", IntegerType()), ("reason", StringType()))
 
 
@@ -99,7 +103,7 @@ def read_state(spark: SparkSession, root: str, initial_users: DataFrame, initial
 
     return StarState(
         users=read_parquet(spark, f"{last}/users", RELATIONAL_STAR["users"].schema),
-        songs=read_parquet(spark, f"{last}/songs", RELATIONAL_STAR["songs"].schema),
+        songs=read_parquet(spark, commits[-1]["songs_path"], RELATIONAL_STAR["songs"].schema),
         time=appended("time"), songplays=appended("songplays"),
         loaded_files=initial_loaded.unionByName(appended("loaded_files")),
         version=len(paths), paths=tuple(paths), last=commits[-1],
@@ -125,8 +129,13 @@ def merge_step(inputs: RawInputs, state: StarState, all_records: DataFrame) -> d
     """Tables of the next version: whole dimensions, and only the new facts, time keys and files."""
     records = pending(inputs.records, state.loaded_files)
     events = pending(inputs.events, state.loaded_files)
-    songs = rel.build_songs(records, state.songs)
-    artists = rel.build_artists(all_records)
+    reuse = state.last is not None and not records.limit(1).collect()
+    if reuse:
+        songs = state.songs
+        artists = read_parquet(records.sparkSession, state.last["artists_path"], RELATIONAL_STAR["artists"].schema)
+    else:
+        songs = rel.build_songs(records, state.songs)
+        artists = rel.build_artists(all_records)
     users = rel.build_users(events, state.users)
     new_time = rel.build_time(events)
     if state.time is not None:
@@ -139,13 +148,18 @@ def merge_step(inputs: RawInputs, state: StarState, all_records: DataFrame) -> d
         .distinct()
         .withColumn("loaded_at", F.current_timestamp())
     )
-    return {
+    tables = {
         "songplays": facts, "users": users, "songs": songs, "artists": artists, "time": new_time,
         "loaded_files": finished, "rejected": rejected_rows(records, events),
     }
+    if reuse:
+        for name in CATALOG_DIMENSIONS:
+            del tables[name]
+    return tables
 
 
-def audit_version(spark: SparkSession, path: str, previous: tuple = ()) -> dict[str, int]:
+def audit_version(spark: SparkSession, path: str, previous: tuple = (), dim_paths: dict | None = None,
+                  carried: dict | None = None) -> dict[str, int]:
     """Check keys and references of a written version and count its rows, in one Spark job.
 
     Dimensions are checked whole; the fact and time keys only in this version's new rows,
@@ -153,21 +167,26 @@ def audit_version(spark: SparkSession, path: str, previous: tuple = ()) -> dict[
     Returns offender counts under ``key:<table>`` and ``ref:<column>`` and the row counts of
     the whole dimensions and of the new fact and time rows.
     """
-    star = read_star(spark, path, previous)
+    star = read_star(spark, path, previous, dim_paths)
     new = {name: read_parquet(spark, f"{path}/{name}", RELATIONAL_STAR[name].schema) for name in ("songplays", "time")}
+    carried = carried or {}
     parts = []
 
     def count_as(df, label):
         parts.append(df.agg(F.count(F.lit(1)).cast("long").alias("n")).select(F.lit(label).alias("what"), "n"))
 
     for name, spec in RELATIONAL_STAR.items():
-        count_as(duplicate_keys(new.get(name, star[name]), list(spec.key)), f"key:{name}")
+        if name not in carried:
+            count_as(duplicate_keys(new.get(name, star[name]), list(spec.key)), f"key:{name}")
     for col, (parent, parent_col) in RELATIONAL_STAR["songplays"].references.items():
         count_as(orphans(new["songplays"], star[parent], col, parent_col,
                          no_reference=("",) if col == "user_id" else ()), f"ref:{col}")
     for name in STAR_TABLES:
-        count_as(new.get(name, star[name]), f"rows:{name}")
-    return {r["what"]: r["n"] for r in reduce(lambda a, b: a.unionByName(b), parts).collect()}
+        if name not in carried:
+            count_as(new.get(name, star[name]), f"rows:{name}")
+    audit = {r["what"]: r["n"] for r in reduce(lambda a, b: a.unionByName(b), parts).collect()}
+    audit.update({f"rows:{name}": n for name, n in carried.items()})
+    return audit
 
 
 def run_load(spark: SparkSession, inputs: RawInputs, root: str, initial_users: DataFrame,
@@ -184,7 +203,9 @@ def run_load(spark: SparkSession, inputs: RawInputs, root: str, initial_users: D
     tables = merge_step(inputs, state, all_records if all_records is not None else inputs.records)
     for name, df in tables.items():
         write_parquet(df, f"{path}/{name}")
-    audit = audit_version(spark, path, state.paths)
+    dim_paths = {name: f"{path}/{name}" if name in tables else state.last[f"{name}_path"] for name in CATALOG_DIMENSIONS}
+    carried = {name: state.last[name] for name in CATALOG_DIMENSIONS if name not in tables}
+    audit = audit_version(spark, path, state.paths, dim_paths, carried)
     if check:
         bad = {k: v for k, v in audit.items() if not k.startswith("rows:") and v}
         if bad:
@@ -197,6 +218,7 @@ def run_load(spark: SparkSession, inputs: RawInputs, root: str, initial_users: D
         "users": audit["rows:users"], "songs": audit["rows:songs"], "artists": audit["rows:artists"],
         "time": last["time"] + audit["rows:time"],
         "songplays_added": audit["rows:songplays"],
+        "songs_path": dim_paths["songs"], "artists_path": dim_paths["artists"],
         "paths": state.paths + (path,),
     }
     commit = spark.createDataFrame([tuple(record[f] for f in COMMITS_SCHEMA.fieldNames())], COMMITS_SCHEMA)
@@ -204,8 +226,9 @@ def run_load(spark: SparkSession, inputs: RawInputs, root: str, initial_users: D
     return record
 
 
-def read_star(spark: SparkSession, last: str, previous: tuple = ()) -> dict[str, DataFrame]:
-    """The five star tables as of version ``last`` (``previous`` lists the versions before it)."""
+def read_star(spark: SparkSession, last: str, previous: tuple = (), dim_paths: dict | None = None) -> dict[str, DataFrame]:
+    """The five star tables as of version ``last`` (``previous`` lists the versions before it;
+    ``dim_paths`` names the folders of dimensions carried from an earlier version)."""
     out = {}
     for name in STAR_TABLES:
         schema = RELATIONAL_STAR[name].schema
@@ -213,10 +236,16 @@ def read_star(spark: SparkSession, last: str, previous: tuple = ()) -> dict[str,
             paths = [f"{p}/{name}" for p in (*previous, last)]
             out[name] = spark.read.schema(schema).parquet(*paths)
         else:
-            out[name] = read_parquet(spark, f"{last}/{name}", schema)
+            out[name] = read_parquet(spark, (dim_paths or {}).get(name, f"{last}/{name}"), schema)
     return out
 
 
+def read_committed_star(spark: SparkSession, record: dict) -> dict[str, DataFrame]:
+    """The five star tables as of a commit record."""
+    dims = {name: record[f"{name}_path"] for name in CATALOG_DIMENSIONS}
+    return read_star(spark, record["paths"][-1], record["paths"][:-1], dims)
+
+
 def star_counts(spark: SparkSession, record: dict) -> DataFrame:
     """(table_name, row_count) of the five star tables after a commit, as counted from the
     written files when the load was checked."""

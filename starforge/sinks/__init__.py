@@ -2,8 +2,9 @@
 catalog tables laid out by a distribution key and a sort key.
 
 Writers that split output into folders ask adaptive execution to *rebalance* rows by the
-folder columns first: rows of one folder meet in few tasks (few files per folder), while a
-folder holding a third of all rows is still split over several tasks instead of one.
+folder columns first: rows of one folder meet in one task (one file per folder), folders
+spread over all tasks, and a folder holding a third of all rows is still split over several
+tasks instead of one.
 """
 
 from __future__ import annotations
@@ -22,9 +23,24 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
+COALESCE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
+
+
 def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "overwrite") -> str:
-    """Write Parquet split into one folder per value of ``by``; a NULL value gets its own folder."""
-    df.hint("rebalance", *by).write.mode(mode).partitionBy(*by).parquet(path)
+    """Write Parquet split into one folder per value of ``by``; a NULL value gets its own folder.
+
+    Rows are rebalanced by the folder columns over ``spark.sql.shuffle.partitions`` tasks:
+    each folder's rows meet in one task (one file per folder) unless the folder is large,
+    which adaptive execution splits over several tasks. Partition coalescing is off for this
+    write, since merging small partitions would leave one task creating every folder.
+    """
+    spark = df.sparkSession
+    before = spark.conf.get(COALESCE_PARTITIONS)
+    spark.conf.set(COALESCE_PARTITIONS, "false")
+    try:
+        df.hint("rebalance", *by).write.mode(mode).partitionBy(*by).parquet(path)
+    finally:
+        spark.conf.set(COALESCE_PARTITIONS, before)
     return path
 
 

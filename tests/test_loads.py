@@ -23,7 +23,7 @@ def inputs(spark, folder, days=None):
 
 
 def star_rows(spark, record):
-    star = load.read_star(spark, record["paths"][-1], record["paths"][:-1])
+    star = load.read_committed_star(spark, record)
     return {name: sorted(rows_of(df), key=repr) for name, df in star.items()}
 
 
