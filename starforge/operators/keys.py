@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.session import ensure_checkpoint_dir
+
 # Rows per numbering block of ``dense_ids``: bounds the size of every window partition.
 DENSE_BLOCK_ROWS = 1 << 16
 
@@ -52,20 +54,44 @@ def unique_ids(df: DataFrame, name: str, start: int = 0) -> DataFrame:
     return df.withColumn(name, F.monotonically_increasing_id() + F.lit(start))
 
 
+def running_offsets(sizes: DataFrame, order: list[str], size_col: str, name: str) -> DataFrame:
+    """Add the sum of ``size_col`` over all rows before each row in ``order`` (a prefix sum).
+
+    The rows are range-partitioned by ``order``; each partition sums its own rows in order,
+    and the per-partition totals (one row per partition, at most ``spark.sql.shuffle.partitions``
+    rows, so safe to broadcast) give every partition its starting offset. No step puts all
+    rows in one task. Range bounds come from sampling, so the partitioned rows are
+    checkpointed once (reliably, in the shared checkpoint folder) and both uses read the
+    same partition ids.
+    """
+    spark = sizes.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = sizes.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    before_in_part = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum(size_col).over(before_in_part), F.lit(0)))
+    totals = local.groupBy("_part").agg(F.sum(size_col).alias("_total"))
+    earlier_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select("_part", F.coalesce(F.sum("_total").over(earlier_parts), F.lit(0)).alias("_start"))
+    return (local.join(F.broadcast(starts), on="_part", how="inner")
+            .withColumn(name, F.col("_start") + F.col("_local"))
+            .drop("_part", "_local", "_start"))
+
+
 def dense_ids(df: DataFrame, group_col: str, pos_col: str, name: str, start: int = 1,
               block_rows: int = DENSE_BLOCK_ROWS) -> DataFrame:
     """Number rows 1, 2, 3, ... (from ``start``) in (group_col, pos_col) order, without gaps.
 
     A global ``row_number`` would run in one task. Instead rows fall into blocks of
-    (group, pos div block_rows); the small table of block sizes gives each block its offset
-    by a running sum, and a ``row_number`` inside each block (at most ``block_rows`` rows, so
-    a hot group is split over many blocks) adds the rest. The result does not depend on how
-    the input is partitioned; rows that tie on the order are numbered in an arbitrary order.
+    (group, pos div block_rows); a parallel prefix sum over the small table of block sizes
+    gives each block its offset, and a ``row_number`` inside each block (at most
+    ``block_rows`` rows, so a hot group is split over many blocks) adds the rest. The result
+    does not depend on how the input is partitioned; rows that tie on the order are numbered
+    in an arbitrary order.
     """
     keyed = df.withColumn("_blk", F.floor(F.col(pos_col) / F.lit(block_rows)))
     sizes = keyed.groupBy(group_col, "_blk").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(group_col, "_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(group_col, "_blk", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_off"))
+    offsets = running_offsets(sizes, [group_col, "_blk"], "_n", "_off").drop("_n")
     in_block = Window.partitionBy(group_col, "_blk").orderBy(pos_col)
     return (
         keyed.join(offsets, on=[group_col, "_blk"], how="inner")

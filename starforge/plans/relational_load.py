@@ -111,9 +111,15 @@ def read_state(spark: SparkSession, root: str, initial_users: DataFrame, initial
 
 
 def pending(df: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Rows of files the manifest does not list as loaded."""
+    """Rows of files the manifest does not list as loaded.
+
+    The input's distinct files (a partial aggregation) are checked against the manifest,
+    which grows with every load; the rows are then kept by a semi-join with the few pending
+    files of this run, a side small enough for adaptive execution to broadcast.
+    """
     done = loaded.select(F.col("file_path").alias("source_file"))
-    return df.join(done, on="source_file", how="left_anti")
+    files = df.select("source_file").distinct().join(done, on="source_file", how="left_anti")
+    return df.join(files, on="source_file", how="left_semi")
 
 
 def rejected_rows(records: DataFrame, events: DataFrame) -> DataFrame:

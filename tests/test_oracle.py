@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import assert_same_rows, data_dir, duck, duck_rows, rows_of
-from starforge.jobs import audits, lake, relational, warehouse, wide
+from starforge.jobs import analytics, audits, lake, relational, warehouse, wide
 
 # (module, job, SQL constant, columns whose values are open and so left out)
 CASES = [
@@ -57,10 +57,12 @@ CASES = [
     (audits, "dense_play_ids", "DENSE_PLAY_IDS_SQL", ()),
     (audits, "event_time_columns", "EVENT_TIME_COLUMNS_SQL", ()),
     (audits, "first_record_per_file", "FIRST_RECORD_PER_FILE_SQL", ()),
+    (analytics, "plays_by_day_and_level", "PLAYS_BY_DAY_AND_LEVEL_SQL", ()),
 ]
 ORDERED = {
     (relational, "songplays_preview", "SONGPLAYS_PREVIEW_SQL"),
     (wide, "session_playlist", "SESSION_PLAYLIST_SQL"),
+    (analytics, "top_songs", "TOP_SONGS_SQL"),
 }
 
 
