@@ -10,6 +10,7 @@ file exactly once and skips every file a committed run finished.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -164,6 +165,13 @@ def merge_step(inputs: RawInputs, state: StarState, all_records: DataFrame) -> d
     return tables
 
 
+def write_all(outputs: dict[str, DataFrame]) -> None:
+    """Write independent tables as concurrent Spark jobs (the scheduler runs them side by side)."""
+    with ThreadPoolExecutor(max_workers=max(1, len(outputs))) as pool:
+        for done in [pool.submit(write_parquet, df, path) for path, df in outputs.items()]:
+            done.result()
+
+
 def audit_version(spark: SparkSession, path: str, previous: tuple = (), dim_paths: dict | None = None,
                   carried: dict | None = None) -> dict[str, int]:
     """Check keys and references of a written version and count its rows, in one Spark job.
@@ -207,8 +215,7 @@ def run_load(spark: SparkSession, inputs: RawInputs, root: str, initial_users: D
     version = state.version + 1
     path = f"{root}/v{version:06d}"
     tables = merge_step(inputs, state, all_records if all_records is not None else inputs.records)
-    for name, df in tables.items():
-        write_parquet(df, f"{path}/{name}")
+    write_all({f"{path}/{name}": df for name, df in tables.items()})
     dim_paths = {name: f"{path}/{name}" if name in tables else state.last[f"{name}_path"] for name in CATALOG_DIMENSIONS}
     carried = {name: state.last[name] for name in CATALOG_DIMENSIONS if name not in tables}
     audit = audit_version(spark, path, state.paths, dim_paths, carried)
