@@ -30,11 +30,7 @@ from starforge.operators.matching import (
 )
 from starforge.specs import ARRIVAL_ORDER
 
-FACT_COLUMNS = ["songplay_id", "start_time", "user_id", "level", "song_id", "artist_id",
-                "session_id", "location", "user_agent"]
 USER_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level"]
-SONG_COLUMNS = ["song_id", "title", "artist_id", "year", "duration"]
-ARTIST_COLUMNS = ["artist_id", "name", "location", "latitude", "longitude"]
 
 
 def first_song_records(records: DataFrame) -> DataFrame:

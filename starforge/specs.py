@@ -8,7 +8,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql.types import (
-    BooleanType,
     DoubleType,
     FloatType,
     IntegerType,
@@ -17,7 +16,6 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
-    DateType,
 )
 
 
@@ -220,13 +218,9 @@ USER_DETAILS_SCHEMA = struct(
 )
 
 COUNTS_SCHEMA = struct(("table_name", StringType()), ("row_count", LongType()))
-MANIFEST_SCHEMA = struct(
-    ("file_path", StringType()), ("file_kind", StringType()), ("records", LongType()), ("loaded", BooleanType())
-)
 LOADED_FILES_SCHEMA = struct(
     ("file_path", StringType()), ("file_kind", StringType()), ("loaded_at", TimestampType())
 )
-DAY_SCHEMA = struct(("day", DateType()))
 
 # Relational star: keys and the references the fact must satisfy.
 RELATIONAL_STAR = {
