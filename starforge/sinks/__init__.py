@@ -87,13 +87,15 @@ def read_csv_text(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
-def create_namespace(spark: SparkSession, name: str, location: str | None = None, reset: bool = False) -> str:
-    """Create a database if absent (dropping it first on ``reset``) and make it current."""
+def create_namespace(spark: SparkSession, name: str, location: str | None = None, reset: bool = False,
+                     use: bool = False) -> str:
+    """Create a database if absent (dropping it first on ``reset``); with ``use``, make it current."""
     if reset:
         spark.sql(f"DROP DATABASE IF EXISTS `{name}` CASCADE")
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{where}")
-    spark.catalog.setCurrentDatabase(name)
+    if use:
+        spark.catalog.setCurrentDatabase(name)
     return name
 
 

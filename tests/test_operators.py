@@ -106,7 +106,8 @@ def test_tables_and_views(spark):
     db = f"t_{uuid.uuid4().hex[:8]}"
     current = spark.catalog.currentDatabase()
     try:
-        create_namespace(spark, db)
+        create_namespace(spark, db, use=True)
+        assert spark.catalog.currentDatabase() == db
         create_tables(spark, [WAREHOUSE_STAR["users"], WAREHOUSE_STAR["songplays"]], db)
         assert spark.table(f"{db}.users").count() == 0
         drop_tables(spark, [f"{db}.songplays", f"{db}.users"])
