@@ -8,6 +8,8 @@ the play's (year, month).
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from starforge.operators.dedupe import distinct_rows, first_by_key
 from starforge.operators.filters import plays
 from starforge.operators.keys import unique_ids
 from starforge.operators.matching import join_on_title, join_on_title_artist
-from starforge.sinks import read_parquet, row_counts, write_ordered, write_parquet, write_partitioned
+from starforge.sinks import read_parquet, row_counts, run_concurrently, write_ordered, write_parquet, write_partitioned
 from starforge.specs import (
     ARRIVAL_ORDER,
     ARTISTS_SCHEMA,
@@ -183,11 +185,14 @@ def read_table(spark: SparkSession, rules: str, table: str, path: str) -> DataFr
 
 
 def rebuild(spark: SparkSession, rules: str, records: DataFrame, events: DataFrame, out: str) -> DataFrame:
-    """Build and replace all five tables under ``out``; row counts read back from what was written."""
-    written = {}
-    for table, (_, _, split, order) in LAKE_TABLES[rules].items():
-        path = write_table(build(rules, table, records, events), f"{out}/{table}", split, order)
-        written[table] = read_table(spark, rules, table, path)
+    """Build and replace all five tables under ``out`` (written as concurrent jobs); row counts
+    read back from what was written."""
+    specs = LAKE_TABLES[rules].items()
+    paths = run_concurrently(*[
+        partial(write_table, build(rules, table, records, events), f"{out}/{table}", split, order)
+        for table, (_, _, split, order) in specs
+    ])
+    written = {table: read_table(spark, rules, table, path) for (table, _), path in zip(specs, paths)}
     return row_counts(spark, written)
 
 

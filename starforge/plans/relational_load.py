@@ -10,8 +10,8 @@ file exactly once and skips every file a committed run finished.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from functools import reduce
 from starforge.operators.checks import ConstraintViolation, duplicate_keys, orphans
 from starforge.operators.filters import plays
 from starforge.plans import relational as rel
-from starforge.sinks import read_parquet, write_parquet
+from starforge.sinks import read_parquet, run_concurrently, write_parquet
 from starforge.specs import (
     COUNTS_SCHEMA,
     LOADED_FILES_SCHEMA,
@@ -166,9 +166,7 @@ def merge_step(inputs: RawInputs, state: StarState, all_records: DataFrame) -> d
 
 def write_all(outputs: dict[str, DataFrame]) -> None:
     """Write independent tables as concurrent Spark jobs (the scheduler runs them side by side)."""
-    with ThreadPoolExecutor(max_workers=max(1, len(outputs))) as pool:
-        for done in [pool.submit(write_parquet, df, path) for path, df in outputs.items()]:
-            done.result()
+    run_concurrently(*[partial(write_parquet, df, path) for path, df in outputs.items()])
 
 
 def audit_version(spark: SparkSession, path: str, previous: tuple = (), dim_paths: dict | None = None,

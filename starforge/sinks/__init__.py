@@ -9,6 +9,9 @@ tasks instead of one.
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +27,32 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
 
 
 COALESCE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
+_override_lock = threading.Lock()
+_overrides: dict = {}
+
+
+@contextmanager
+def _coalescing_off(spark: SparkSession):
+    """Turn partition coalescing off while any folder-split write of this session runs.
+
+    Writes can run concurrently from several threads; the first one in saves the setting and
+    the last one out restores it.
+    """
+    key = id(spark)
+    with _override_lock:
+        saved, users = _overrides.get(key, (spark.conf.get(COALESCE_PARTITIONS), 0))
+        _overrides[key] = (saved, users + 1)
+        spark.conf.set(COALESCE_PARTITIONS, "false")
+    try:
+        yield
+    finally:
+        with _override_lock:
+            saved, users = _overrides[key]
+            if users == 1:
+                del _overrides[key]
+                spark.conf.set(COALESCE_PARTITIONS, saved)
+            else:
+                _overrides[key] = (saved, users - 1)
 
 
 def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "overwrite") -> str:
@@ -34,13 +63,8 @@ def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "over
     which adaptive execution splits over several tasks. Partition coalescing is off for this
     write, since merging small partitions would leave one task creating every folder.
     """
-    spark = df.sparkSession
-    before = spark.conf.get(COALESCE_PARTITIONS)
-    spark.conf.set(COALESCE_PARTITIONS, "false")
-    try:
+    with _coalescing_off(df.sparkSession):
         df.hint("rebalance", *by).write.mode(mode).partitionBy(*by).parquet(path)
-    finally:
-        spark.conf.set(COALESCE_PARTITIONS, before)
     return path
 
 
@@ -164,3 +188,14 @@ def row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, mode: str = "append") -> None:
     """Append rows to a relational database table over JDBC, one connection per task."""
     df.write.jdbc(url, table, mode=mode, properties=properties or {})
+
+
+def run_concurrently(*writes) -> list:
+    """Run independent writes (callables) as concurrent Spark jobs and wait for all of them.
+
+    Spark schedules jobs from several driver threads side by side, so small writes overlap
+    instead of queueing; any failure is raised after all have finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+        futures = [pool.submit(w) for w in writes]
+        return [f.result() for f in futures]
