@@ -159,7 +159,7 @@ ARTISTS_RELATIONAL_SQL = f"WITH {_FIRST_SONGS} SELECT * FROM artists_rel"
 SONGS_WITH_ARTIST_SQL = f"WITH {_FIRST_SONGS} SELECT * FROM songs_with_artist"
 
 _USERS_MERGE = """
-plays AS (SELECT * FROM activity_log WHERE page = 'NextSong' AND userId <> ''),
+plays AS (SELECT * FROM {events} WHERE page = 'NextSong' AND userId <> ''),
 firsts AS (SELECT userId, firstName, lastName, gender FROM (
   SELECT *, row_number() OVER (PARTITION BY userId ORDER BY source_file, line_in_file) AS rn FROM plays) WHERE rn = 1),
 levels AS (SELECT userId, level FROM (
@@ -174,10 +174,10 @@ SELECT coalesce(d.user_id, p.user_id) AS user_id,
 FROM user_dim d FULL OUTER JOIN play_users p ON d.user_id = p.user_id"""
 
 # Users merged file by file: level of the first play in the user's last file.
-USERS_RELATIONAL_SQL = "WITH " + _USERS_MERGE.format(level_order="source_file DESC, line_in_file ASC")
+USERS_RELATIONAL_SQL = "WITH " + _USERS_MERGE.format(events="activity_log", level_order="source_file DESC, line_in_file ASC")
 
 # Users merged play by play: level of the last play.
-USERS_NOTEBOOK_SQL = "WITH " + _USERS_MERGE.format(level_order="source_file DESC, line_in_file DESC")
+USERS_NOTEBOOK_SQL = "WITH " + _USERS_MERGE.format(events="activity_log", level_order="source_file DESC, line_in_file DESC")
 
 _PARTS = """CAST(hour(w) AS INTEGER) AS hour, CAST(day(w) AS INTEGER) AS day, CAST(week(w) AS INTEGER) AS week,
   CAST(month(w) AS INTEGER) AS month, CAST(year(w) AS INTEGER) AS year"""
@@ -221,3 +221,32 @@ SELECT CAST(row_number() OVER (ORDER BY source_file, line_in_file) AS BIGINT) AS
   make_timestamp(ts * 1000) AS start_time,
   userId AS user_id, level, song_id, artist_id, sessionId AS session_id, location, userAgent AS user_agent
 FROM matched"""
+
+# Table sizes after the incremental star load: only files missing from loaded_files are merged.
+RELATIONAL_STAR_LOAD_SQL = f"""WITH
+pending_records AS (SELECT * FROM song_records WHERE source_file NOT IN (SELECT file_path FROM loaded_files)),
+pending_events AS (SELECT * FROM activity_log WHERE source_file NOT IN (SELECT file_path FROM loaded_files)),
+new_songs AS (SELECT song_id, title, artist_id, year, CAST(round(duration) AS INTEGER) AS duration FROM (
+  SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY source_file, line_in_file) AS rn
+  FROM pending_records WHERE song_id IS NOT NULL) WHERE rn = 1 AND song_id NOT IN (SELECT song_id FROM song_dim)),
+songs AS (SELECT song_id, title, artist_id, year, CAST(duration AS INTEGER) AS duration FROM song_dim
+  UNION ALL SELECT * FROM new_songs),
+artists AS (SELECT artist_id, artist_name AS name FROM (
+  SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY source_file, line_in_file) AS rn
+  FROM song_records WHERE artist_id IS NOT NULL) WHERE rn = 1),
+catalog AS (SELECT s.title, a.name, s.duration, min(s.song_id) AS song_id
+  FROM songs s JOIN artists a ON s.artist_id = a.artist_id GROUP BY s.title, a.name, s.duration),
+facts AS (SELECT p.source_file FROM pending_events p JOIN catalog c
+  ON p.song = c.title AND p.artist = c.name AND round_even(p.length, 0) = c.duration
+  WHERE p.page = 'NextSong' AND p.ts IS NOT NULL),
+times AS (SELECT DISTINCT CAST(round_even(ts / 1000, 0) AS BIGINT) AS sec FROM pending_events
+  WHERE page = 'NextSong' AND ts IS NOT NULL),
+users AS (WITH {_USERS_MERGE.format(events="pending_events", level_order="source_file DESC, line_in_file ASC")})
+SELECT 'songplays' AS table_name, count(*) AS row_count FROM facts
+UNION ALL SELECT 'users', count(*) FROM users
+UNION ALL SELECT 'songs', count(*) FROM songs
+UNION ALL SELECT 'artists', count(*) FROM artists
+UNION ALL SELECT 'time', count(*) FROM times"""
+
+# The rerun adds nothing: the same sizes as one load.
+RELATIONAL_LOAD_RERUN_SQL = RELATIONAL_STAR_LOAD_SQL

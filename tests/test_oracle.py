@@ -16,6 +16,8 @@ CASES = [
     (relational, "time_notebook", "TIME_NOTEBOOK_SQL", ()),
     (relational, "songplays_relational", "SONGPLAYS_RELATIONAL_SQL", ()),
     (relational, "songplays_notebook", "SONGPLAYS_NOTEBOOK_SQL", ()),
+    (relational, "relational_star_load", "RELATIONAL_STAR_LOAD_SQL", ()),
+    (relational, "relational_load_rerun", "RELATIONAL_LOAD_RERUN_SQL", ()),
     (warehouse, "stage_songs", "STAGE_SONGS_SQL", ()),
     (warehouse, "stage_events", "STAGE_EVENTS_VALUES_SQL", ("event_id",)),
     (warehouse, "songs_warehouse", "SONGS_WAREHOUSE_SQL", ()),
