@@ -189,8 +189,13 @@ def audit_version(spark: SparkSession, path: str, previous: tuple = (), dim_path
     for name, spec in RELATIONAL_STAR.items():
         if name not in carried:
             count_as(duplicate_keys(new.get(name, star[name]), list(spec.key)), f"key:{name}")
+    # The time table only grows; bound it to the new facts' seconds so Parquet statistics
+    # skip the parts of older loads instead of joining every stored second.
+    low, high = new["songplays"].agg(F.min("start_time"), F.max("start_time")).first()
+    parents = dict(star)
+    parents["time"] = star["time"].where(F.col("start_time").between(low, high)) if low is not None else star["time"].limit(0)
     for col, (parent, parent_col) in RELATIONAL_STAR["songplays"].references.items():
-        count_as(orphans(new["songplays"], star[parent], col, parent_col,
+        count_as(orphans(new["songplays"], parents[parent], col, parent_col,
                          no_reference=("",) if col == "user_id" else ()), f"ref:{col}")
     for name in STAR_TABLES:
         if name not in carried:
