@@ -98,6 +98,7 @@ def test_positional_projection_and_batches(spark):
 
 
 def test_tables_and_views(spark):
+    import tempfile
     import uuid
 
     from starforge.sinks import create_namespace, create_tables, drop_tables, sql_over_views
@@ -106,7 +107,7 @@ def test_tables_and_views(spark):
     db = f"t_{uuid.uuid4().hex[:8]}"
     current = spark.catalog.currentDatabase()
     try:
-        create_namespace(spark, db, use=True)
+        create_namespace(spark, db, location=tempfile.mkdtemp(prefix="run-", dir="/tmp"), use=True)
         assert spark.catalog.currentDatabase() == db
         create_tables(spark, [WAREHOUSE_STAR["users"], WAREHOUSE_STAR["songplays"]], db)
         assert spark.table(f"{db}.users").count() == 0
