@@ -65,3 +65,20 @@ def test_merging_a_file_again_changes_nothing(spark):
     once = file_streams.merge_user_levels(file_streams.merge_user_levels(state, events(spark, DAY1)), events(spark, DAY2))
     again = file_streams.merge_user_levels(once, events(spark, DAY1))
     assert sorted(again.collect()) == sorted(once.collect())
+
+
+def test_raw_log_files_get_positions_from_file_metadata(spark):
+    recs = records(spark, [record("s1")])
+    catalog = rel.match_catalog(rel.build_songs(recs), rel.build_artists(recs))
+    landing, store = scratch(), scratch()
+    raw_rows = [{k: v for k, v in r.items() if k not in ("source_file", "line_in_file")} | {"_f": r["source_file"]}
+                for r in DAY1 + DAY2]
+    for i, name in enumerate(sorted({r["_f"] for r in raw_rows})):
+        path = os.path.join(landing, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as fh:
+            fh.write("\n".join(json.dumps({k: v for k, v in r.items() if k != "_f"}) for r in raw_rows if r["_f"] == name))
+        os.utime(path, (time.time() - 1000 + i, time.time() - 1000 + i))
+    got = file_streams.stream_songplays(spark, landing, None, catalog, store, files_per_batch=1)
+    want = rel.songplays_from_records(events(spark, DAY1 + DAY2), recs)
+    assert sorted(got.collect()) == sorted(want.collect())
