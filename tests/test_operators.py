@@ -117,3 +117,41 @@ def test_tables_and_views(spark):
         spark.catalog.setCurrentDatabase(current)
     df = spark.createDataFrame([(1,), (2,)], "x int")
     assert sql_over_views(spark, "SELECT sum(x) FROM t WHERE x > :m", {"m": 1}, t=df).first()[0] == 2
+
+
+def test_insert_select_appends_again_on_rerun(spark):
+    import tempfile
+    import uuid
+
+    from starforge.sinks import create_namespace, create_tables, insert_select
+    from starforge.specs import WAREHOUSE_STAR
+
+    db = f"t_{uuid.uuid4().hex[:8]}"
+    create_namespace(spark, db, location=tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    create_tables(spark, [WAREHOUSE_STAR["users"]], db)
+    rows = spark.createDataFrame([("1", "A", "B", "F", "free")], "user_id string, first_name string, last_name string, gender string, level string")
+    insert_select(rows, f"{db}.users")
+    insert_select(rows, f"{db}.users")
+    assert spark.table(f"{db}.users").count() == 2
+
+
+def test_preview_sort_lookup_and_counts(spark):
+    from starforge.operators.dedupe import count_rows, dedupe_by_key
+    from starforge.operators.filters import key_lookup
+    from starforge.operators.ordering import preview, sort_by
+
+    df = spark.createDataFrame([("10", 1), ("8", 2), ("9", 3), ("8", 4)], "id string, n int")
+    assert [r.id for r in sort_by(df, "id").collect()] == ["10", "8", "8", "9"]
+    assert [r.n for r in preview(df, 2, ["n"]).collect()] == [1, 2]
+    assert preview(df, 3).count() == 3
+    assert [r.n for r in key_lookup(df, id="9").collect()] == [3]
+    assert count_rows(df).first().row_count == 4
+    assert dedupe_by_key(df, ["id"]).count() == 3
+
+
+def test_event_time_column_helpers(spark):
+    from starforge.functions.time import with_event_datetime, with_event_timestamp
+
+    df = spark.createDataFrame([(1764620458436,)], "ts long")
+    row = with_event_datetime(with_event_timestamp(df)).first()
+    assert row.datetime == "2025-12-01 20:20:58" and row.timestamp.microsecond == 436000
