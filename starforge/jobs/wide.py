@@ -104,15 +104,18 @@ def wide_tables_load(spark: SparkSession, folder: str) -> DataFrame:
     # Key lookups read only the bucket holding the key once bucketed scans are always used.
     auto_scan = spark.conf.get("spark.sql.sources.bucketing.autoBucketedScan.enabled")
     spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
-    if key is not None:
-        item = wide.session_item(stored["song_details"], *key)
-        write_parquet(item, f"{root}/answers/session_item_lookup")
-        write_parquet(wide.session_playlist(stored["song_details_user"], LOOKUP_USER, key[0]),
-                      f"{root}/answers/session_playlist")
-        titles = item.select("song_title").collect()
-        if titles:
-            write_parquet(wide.song_listeners(stored["user_details"], titles[0][0]), f"{root}/answers/song_listeners")
-    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", auto_scan)
+    try:
+        if key is not None:
+            item = wide.session_item(stored["song_details"], *key)
+            write_parquet(item, f"{root}/answers/session_item_lookup")
+            write_parquet(wide.session_playlist(stored["song_details_user"], LOOKUP_USER, key[0]),
+                          f"{root}/answers/session_playlist")
+            titles = item.select("song_title").collect()
+            if titles:
+                write_parquet(wide.song_listeners(stored["user_details"], titles[0][0]),
+                              f"{root}/answers/song_listeners")
+    finally:
+        spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", auto_scan)
     counts = {"play_extract": read_csv_text(spark, extract_path, EXTRACT_SCHEMA)}
     counts.update(stored)
     return row_counts(spark, counts)
