@@ -68,3 +68,27 @@ def test_picks_are_aggregations_not_windows_over_keys(spark):
 def test_dense_ids_window_is_bounded_by_blocks(spark):
     plan = plan_of(audits.dense_play_ids(spark, data_dir("sf0.001")))
     assert "_blk" in plan and "row_number" in plan
+
+
+def test_key_lookup_on_stored_table_reads_one_bucket(spark):
+    import tempfile
+    import uuid
+
+    from starforge.sinks import create_namespace
+    from starforge.specs import LOOKUP_TABLES
+
+    folder = data_dir("sf0.001")
+    db = f"t_{uuid.uuid4().hex[:8]}"
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    create_namespace(spark, db, location=root)
+    table = wide_plan.plays_by_session(wide_plan.valid_plays(raw.event_csv(spark, folder)))
+    stored = wide_plan.store_lookup_table(spark, table, db, "song_details", LOOKUP_TABLES["song_details"], 8, root)
+    key = stored.select("session_id", "item_in_session").first()
+    setting = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        plan = plan_of(wide_plan.session_item(stored, key[0], key[1]))
+    finally:
+        spark.conf.set(setting, before)
+    assert "SelectedBucketsCount: 1 out of 8" in plan
