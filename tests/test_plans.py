@@ -92,3 +92,18 @@ def test_key_lookup_on_stored_table_reads_one_bucket(spark):
     finally:
         spark.conf.set(setting, before)
     assert "SelectedBucketsCount: 1 out of 8" in plan
+
+
+def test_split_lake_table_prunes_folders(spark):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    folder = data_dir("sf0.001")
+    records, events = raw.song_records(spark, folder), raw.activity_log(spark, folder)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _, _, split, order = lake_plan.LAKE_TABLES["sql"]["time"]
+    path = lake_plan.write_table(lake_plan.build("sql", "time", records, events), f"{out}/time", split, order)
+    plan = plan_of(lake_plan.read_table(spark, "sql", "time", path).where(F.col("month") == 12))
+    scan = next(line for line in plan.splitlines() if "PartitionFilters" in line)
+    assert "month" in scan.split("PartitionFilters")[1]
