@@ -250,3 +250,25 @@ UNION ALL SELECT 'time', count(*) FROM times"""
 
 # The rerun adds nothing: the same sizes as one load.
 RELATIONAL_LOAD_RERUN_SQL = RELATIONAL_STAR_LOAD_SQL
+
+# Per file date, after merging that date's log files in date order (no file marked loaded):
+# the new facts of the date, and the users and time keys stored so far.
+INCREMENTAL_DAILY_LOAD_SQL = f"""WITH {_FIRST_SONGS},
+all_songs AS (SELECT song_id, title, artist_id, CAST(duration AS INTEGER) AS duration FROM song_dim
+  UNION ALL SELECT song_id, title, artist_id, CAST(round(duration) AS INTEGER) FROM first_songs
+  WHERE song_id NOT IN (SELECT song_id FROM song_dim)),
+catalog AS (SELECT DISTINCT s.title, a.name, s.duration FROM all_songs s JOIN artists_rel a ON s.artist_id = a.artist_id),
+dated AS (SELECT *, TRY_CAST(regexp_extract(source_file, '(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1) AS DATE) AS file_day FROM activity_log),
+days AS (SELECT DISTINCT file_day AS day FROM dated WHERE file_day IS NOT NULL),
+facts AS (SELECT e.file_day FROM dated e JOIN catalog c
+  ON e.song = c.title AND e.artist = c.name AND round_even(e.length, 0) = c.duration
+  WHERE e.page = 'NextSong' AND e.ts IS NOT NULL),
+first_user_day AS (SELECT userId, min(file_day) AS first_day FROM dated
+  WHERE page = 'NextSong' AND userId <> '' AND userId NOT IN (SELECT user_id FROM user_dim) GROUP BY userId),
+first_second_day AS (SELECT CAST(round_even(ts / 1000, 0) AS BIGINT) AS sec, min(file_day) AS first_day FROM dated
+  WHERE page = 'NextSong' AND ts IS NOT NULL GROUP BY 1)
+SELECT d.day,
+  (SELECT count(*) FROM facts f WHERE f.file_day = d.day) AS facts_added,
+  (SELECT count(*) FROM user_dim) + (SELECT count(*) FROM first_user_day u WHERE u.first_day <= d.day) AS users_total,
+  (SELECT count(*) FROM first_second_day t WHERE t.first_day <= d.day) AS time_total
+FROM days d"""
