@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 LICENCE_FOLDER = Path(__file__).parent / "licence_texts"
 
-COPYRIGHT_LINES = r"(?m)^[^\p{L}\p{N}\n]*(?:(?:portions )?copyright\b|\(c\)|©|all rights reserved)[^\n]*$"
+# Lines that name a holder, not those where a sentence about copyright happens to break.
+COPYRIGHT_LINES = (r"(?m)^[^\p{L}\p{N}\n(\[©]*(?:(?:portions )?copyright[ :]*(?:\(c\)|©|\d{4}|[\[<{](?:yyyy|year))|(?:\(c\)|©) *\d{4})[^\n]*$"
+                   r"|^[^\p{L}\p{N}\n]*all rights reserved\W*$")
 # Spellings that licence texts use for the same word.
 EQUIVALENT = {
-    "licence": "license", "licences": "licenses", "licenced": "licensed", "sublicence": "sublicense",
     "organisation": "organization", "organisations": "organizations", "authorised": "authorized",
     "recognised": "recognized", "favour": "favor", "behaviour": "behavior", "fulfil": "fulfill",
     "judgement": "judgment", "merchantibility": "merchantability", "noninfringement": "non infringement",
@@ -27,6 +28,7 @@ def canonical(text: Column) -> Column:
     """The words of a text in canonical form, with one space between them; null counts as empty."""
     text = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), "\r\n?", "\n")
     text = F.regexp_replace(text, COPYRIGHT_LINES, " ")
+    text = F.replace(text, F.lit("licenc"), F.lit("licens"))  # also in sublicence, licencee, ...
     text = F.concat(F.lit(" "), F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for spelling, standard in EQUIVALENT.items():
         text = F.replace(text, F.lit(f" {spelling} "), F.lit(f" {standard} "))
