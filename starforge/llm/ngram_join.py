@@ -15,10 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from starforge.llm import text_bytes
 from starforge.llm.graph import components
+from starforge.llm.prefilter import likely_in
 from starforge.session import new_work_dir
 
 BAND_ROWS = 8
@@ -26,8 +27,6 @@ MISS_CHANCE = 1e-6
 # Bounds of a block of documents that are compared with each other or with another block.
 BLOCK_DOCS = 1000
 BLOCK_GRAMS = 1_500_000
-# Bits of the filter that spares most documents a shuffle of their text: 8 MB, whatever the corpus.
-FILTER_BITS = 1 << 26
 # Cells of the table of documents by n-grams that stands for one fragment of the order.
 FRAGMENT_CELLS = 1 << 21
 
@@ -132,19 +131,6 @@ def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         label = least
 
 
-def _marked(docs: DataFrame, clusters: DataFrame) -> DataFrame:
-    """The documents in ``clusters`` and a few others, found by a broadcast filter of fixed size."""
-    def place(column: str) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)) + 1
-
-    marks = (clusters.groupBy(F.bitmap_bucket_number(place("doc_id")).alias("_bucket"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place("doc_id"))).alias("_marks")))
-    bit = F.bitmap_bit_position(place("doc_id")).cast("int")
-    byte = F.conv(F.hex(F.substring("_marks", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return (docs.join(F.broadcast(marks), F.bitmap_bucket_number(place("doc_id")) == F.col("_bucket"))
-            .where(F.call_function("getbit", byte, bit % 8) == 1).drop("_bucket", "_marks"))
-
-
 def _links(docs: DataFrame, clusters: DataFrame, n: int, percent: int) -> DataFrame:
     """Links that connect all documents of a cluster that belong together: ``a``, ``b``.
 
@@ -179,7 +165,7 @@ def _links(docs: DataFrame, clusters: DataFrame, n: int, percent: int) -> DataFr
             if own.any():
                 yield pa.RecordBatch.from_arrays([pa.array(root[own]), pa.array(ids[own])], ["a", "b"])
 
-    return (_marked(docs.select(F.col("doc_id").cast("long"), "text"), clusters).join(placed.select("doc_id", "cluster", tiles.alias("tiles")), "doc_id")
+    return (likely_in(docs.select(F.col("doc_id").cast("long"), "text"), clusters).join(placed.select("doc_id", "cluster", tiles.alias("tiles")), "doc_id")
             .mapInArrow(with_sets, "doc_id long, cluster long, tiles array<struct<i:int,j:int>>, grams binary")
             .select("cluster", F.explode("tiles").alias("tile"), "doc_id", "grams")
             .select("cluster", "tile.i", "tile.j", "doc_id", "grams")

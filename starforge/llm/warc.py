@@ -26,14 +26,19 @@ DICTIONARY_FRAME = 0x184D2A5D
 LEVEL = 3
 
 
-def with_first_copies(pages: DataFrame) -> DataFrame:
+def with_first_copies(pages: DataFrame, folder: str) -> DataFrame:
     """Add ``payload_digest`` (SHA-256) and ``refers_to``: the smallest ``page_id`` whose payload
-    is equal, or null for that page itself and for payloads under 100 bytes. Null html is empty."""
+    is equal, or null for that page itself and for payloads under 100 bytes. Null html is empty.
+
+    Digests of repeated payloads are stored in ``folder`` first: the join then has a shuffle of its
+    own, in which Spark splits a payload that many pages share.
+    """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     hashed = pages.withColumn("payload_digest", F.sha2(payload, 256))
-    firsts = (hashed.where(F.octet_length(F.col("html")) >= MIN_SHARED_BYTES).groupBy("payload_digest")
-              .agg(F.min("page_id").alias("_first"), F.count("*").alias("_n")).where("_n > 1").drop("_n"))
-    return (hashed.join(firsts, "payload_digest", "left")
+    (hashed.where(F.octet_length(F.col("html")) >= MIN_SHARED_BYTES).groupBy("payload_digest")
+     .agg(F.min("page_id").alias("_first"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
+     .write.parquet(folder))
+    return (hashed.join(pages.sparkSession.read.parquet(folder), "payload_digest", "left")
             .withColumn("refers_to", F.when(F.col("_first") != F.col("page_id"), F.col("_first"))).drop("_first"))
 
 
@@ -103,7 +108,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_pylist([{"path": f"{folder}/part-{part:05d}-{n:04d}.warc.zst", "records": count}])
             n += 1
 
-    rows = with_first_copies(pages).select(F.col("page_id").cast("long"), "url", "html", "payload_digest", F.col("refers_to").cast("long"))
+    rows = with_first_copies(pages, f"{folder}-repeats").select(F.col("page_id").cast("long"), "url", "html", "payload_digest", F.col("refers_to").cast("long"))
     return rows.mapInArrow(write, "path string, records long")
 
 
