@@ -19,6 +19,7 @@ from pyspark.sql.types import DoubleType, StringType
 from starforge.llm import text_bytes
 
 BUCKETS = 256
+GROUP_BYTES = 1 << 18
 # Length steps per doubling of the text, and the steps at which lengths count as unlike.
 STEPS_PER_DOUBLING = 8
 LENGTH_STEPS = 32
@@ -28,7 +29,7 @@ MAX_MEAN_DISTANCE = 1.25
 
 def _digests(column: pa.Array) -> Iterator[np.ndarray]:
     """One row of bytes for each text: the length step, then four buckets to a byte."""
-    for first, end, data, offsets in text_bytes.groups(column):
+    for first, end, data, offsets in text_bytes.groups(column, GROUP_BYTES):
         rows = end - first
         counts = np.zeros(rows * BUCKETS, np.int64)
         sizes = np.diff(offsets)
@@ -48,9 +49,14 @@ def _digests(column: pa.Array) -> Iterator[np.ndarray]:
         yield np.hstack([steps[:, None], packed])
 
 
+def fingerprint_texts(texts: pa.Array) -> pa.Array:
+    """The fingerprints of texts that are already in a task, for use in its own functions."""
+    return pa.array([row.tobytes().hex() for digests in _digests(texts) for row in digests], pa.string())
+
+
 @F.arrow_udf(StringType())
 def _fingerprint(texts: pa.Array) -> pa.Array:
-    return pa.array([row.tobytes().hex() for digests in _digests(texts) for row in digests], pa.string())
+    return fingerprint_texts(texts)
 
 
 def fingerprint(text: Column) -> Column:

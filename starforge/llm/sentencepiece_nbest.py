@@ -23,8 +23,11 @@ from starforge.llm import text_bytes
 
 # A byte without a piece of its own scores this much below the rarest piece.
 UNKNOWN_PENALTY = 10.0
-# Distinct words that a task remembers before it starts anew.
+# Distinct words that a task remembers before it starts anew, and those it solves at once.
 REMEMBERED_WORDS = 400_000
+SOLVED_WORDS = 10_000
+# Documents that are decoded at once.
+DECODED_DOCS = 128
 
 
 @dataclass(frozen=True)
@@ -234,8 +237,10 @@ class Encoder:
             if len(self.hashes) > REMEMBERED_WORDS:
                 self.forget()
             new = ~np.isin(hashes, self.hashes, assume_unique=True)
-            if new.any():
-                self.learn(hashes[new], data, prefix, starts[where[new]], ends[where[new]])
+            unknown, begin = hashes[new], where[new]
+            for at in range(0, len(unknown), SOLVED_WORDS):
+                part = begin[at: at + SOLVED_WORDS]
+                self.learn(unknown[at: at + SOLVED_WORDS], data, prefix, starts[part], ends[part])
             word = np.searchsorted(self.hashes, hashes)[number]
             counts = self.counts[word]
             after = np.cumsum(counts)
@@ -305,8 +310,7 @@ def decode(pieces: Column, vocabulary: Vocabulary) -> Column:
     sizes = np.array([len(p) for p in vocabulary.pieces])
     begins = np.cumsum(sizes) - sizes
 
-    @F.arrow_udf("string")
-    def decoded(lists: pa.Array) -> pa.Array:
+    def texts(lists: pa.Array) -> list[str | None]:
         ids = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
         counts = np.array(lists.value_lengths().fill_null(0))
         lengths = sizes[ids]
@@ -314,8 +318,12 @@ def decode(pieces: Column, vocabulary: Vocabulary) -> Column:
         data = content[np.repeat(begins[ids] - ends + lengths, lengths) + np.arange(int(lengths.sum()))].tobytes()
         cuts = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
         skip = int(vocabulary.leading_space)
-        return pa.array([None if null else data[min(a + skip, b): b].decode() for a, b, null in zip(
-            cuts[:-1], cuts[1:], lists.is_null().to_pylist(), strict=True)], pa.string())
+        return [None if null else data[min(a + skip, b): b].decode() for a, b, null in zip(
+            cuts[:-1], cuts[1:], lists.is_null().to_pylist(), strict=True)]
+
+    @F.arrow_udf("string")
+    def decoded(lists: pa.Array) -> pa.Array:
+        return pa.array([text for at in range(0, len(lists), DECODED_DOCS) for text in texts(lists.slice(at, DECODED_DOCS))], pa.string())
 
     return decoded(pieces)
 
