@@ -59,9 +59,9 @@ def statistics(texts: pa.Array) -> np.ndarray:
         is_break = np.flatnonzero(data == 10)
         line_starts = np.unique(np.concatenate([offsets[:-1], is_break + 1]))
         line_starts = line_starts[line_starts < len(data)]
-        line_ends = np.append(line_starts[1:], len(data))
+        line_ends = np.append(line_starts[1:], len(data))[: len(line_starts)]
         line_rows = np.searchsorted(offsets, line_starts, "right") - 1
-        body_ends = np.maximum(line_starts, line_ends - (data[line_ends - 1] == 10)) if len(line_ends) else line_ends
+        body_ends = np.maximum(line_starts, line_ends - (data[line_ends - 1] == 10))
         distinct_lines = _distinct(line_rows, hasher.spans(prefix, line_starts, body_ends), n)
         lines = np.bincount(line_rows, minlength=n)
 

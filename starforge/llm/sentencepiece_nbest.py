@@ -18,16 +18,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import StructType
 
 from starforge.llm import text_bytes
 
 # A byte without a piece of its own scores this much below the rarest piece.
 UNKNOWN_PENALTY = 10.0
 # Distinct words that a task remembers before it starts anew, and those it solves at once.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 SOLVED_WORDS = 10_000
-# Documents that are decoded at once.
-DECODED_DOCS = 128
+# Documents that are encoded or decoded at once.
+CODED_DOCS = 128
 
 
 @dataclass(frozen=True)
@@ -278,30 +279,32 @@ class Encoder:
         return [{"loss": loss, "changes": [dict(zip(("at", "old", "pieces"), c, strict=True)) for c in changes]} for loss, changes in found[1:]]
 
 
-ENCODED = ("struct<pieces:array<int>,score:double,"
-           "others:array<struct<loss:double,changes:array<struct<at:int,old:int,pieces:array<int>>>>>>")
+ENCODED = ("pieces array<int>, score double, "
+           "others array<struct<loss:double,changes:array<struct<at:int,old:int,pieces:array<int>>>>>")
 
 
-def encode(text: Column, vocabulary: Vocabulary, n_best: int = 1) -> Column:
-    """The ``n_best`` segmentations of a whole text; null counts as empty, which has no pieces.
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 1) -> DataFrame:
+    """Add the ``n_best`` segmentations of the whole ``text`` to every document.
 
     ``pieces`` and ``score`` are the best one. Each of ``others`` scores ``loss`` less, and has
     other ``pieces`` in place of the ``old`` ones from ``at`` on. Equal scores come in any order.
+    A null text counts as empty, which has no pieces. Columns of these names are replaced.
     """
-    kind = pa.struct([("pieces", pa.list_(pa.int32())), ("score", pa.float64()), ("others", pa.list_(pa.struct([
-        ("loss", pa.float64()), ("changes", pa.list_(pa.struct([("at", pa.int32()), ("old", pa.int32()), ("pieces", pa.list_(pa.int32()))])))])))])
+    docs = docs.drop("pieces", "score", "others")
+    change = pa.struct([("at", pa.int32()), ("old", pa.int32()), ("pieces", pa.list_(pa.int32()))])
+    other = pa.struct([("loss", pa.float64()), ("changes", pa.list_(change))])
 
-    @F.arrow_udf(ENCODED)
-    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary, n_best)
-        for texts in batches:
-            pieces, scores, others = zip(*encoder.encode(texts), strict=True) if len(texts) else ((), (), ())
-            ends = np.concatenate([[0], np.cumsum([len(p) for p in pieces])]).astype(np.int32)
-            values = pa.array(np.concatenate([np.empty(0, np.int32), *pieces]), pa.int32())
-            yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(ends), values), pa.array(scores, pa.float64()),
-                                              pa.array(others, kind.field("others").type)], fields=list(kind))
+        for batch in batches:
+            for at in range(0, batch.num_rows, CODED_DOCS):
+                part = batch.slice(at, CODED_DOCS)
+                pieces, scores, others = zip(*encoder.encode(part.column("text")), strict=True)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(pieces, pa.list_(pa.int32())), pa.array(scores, pa.float64()), pa.array(others, pa.list_(other))],
+                    [*part.schema.names, "pieces", "score", "others"])
 
-    return encoded(text)
+    return docs.mapInArrow(encoded, StructType([*docs.schema.fields, *StructType.fromDDL(ENCODED).fields]))
 
 
 def decode(pieces: Column, vocabulary: Vocabulary) -> Column:
@@ -323,12 +326,6 @@ def decode(pieces: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        return pa.array([text for at in range(0, len(lists), DECODED_DOCS) for text in texts(lists.slice(at, DECODED_DOCS))], pa.string())
+        return pa.array([text for at in range(0, len(lists), CODED_DOCS) for text in texts(lists.slice(at, CODED_DOCS))], pa.string())
 
     return decoded(pieces)
-
-
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 1) -> DataFrame:
-    """Add ``pieces``, ``score`` and ``others`` of the whole ``text`` to every document."""
-    return (docs.drop("pieces", "score", "others").withColumn("_encoded", encode(F.col("text"), vocabulary, n_best))
-            .select("*", "_encoded.*").drop("_encoded"))
