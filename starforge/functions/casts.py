@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Optional sign, then digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# Optional sign, then digits. Only \z is the end of the text: $ also matches before a last line break.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A decimal or exponent number, NaN or Infinity, optionally signed.
-FLOAT_PATTERN = r"^[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)$"
+FLOAT_PATTERN = r"^[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)\z"
 
 
 def _col(c) -> Column:

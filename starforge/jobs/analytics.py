@@ -25,7 +25,7 @@ def top_songs(spark: SparkSession, folder: str) -> DataFrame:
 
 # Plays, listeners and sessions per UTC day and level.
 PLAYS_BY_DAY_AND_LEVEL_SQL = f"""SELECT CAST(start_time AS DATE) AS day, level, count(*) AS plays,
-  count(DISTINCT user_id) AS listeners, count(DISTINCT (user_id, session_id)) AS sessions
+  count(DISTINCT nullif(user_id, '')) AS listeners, count(DISTINCT (user_id, session_id)) AS sessions
 FROM ({SONGPLAYS_RELATIONAL_SQL}) GROUP BY ALL"""
 
 # The ten most played songs.

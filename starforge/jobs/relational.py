@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.plans import relational as rel
+from starforge.plans import daily_load, relational as rel
 from starforge.plans import relational_load as load
 from starforge.session import new_work_dir
 from starforge.sinks import read_parquet, write_parquet
@@ -105,26 +105,11 @@ DAILY_SCHEMA = "day date, facts_added bigint, users_total bigint, time_total big
 def incremental_daily_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the catalog, then the log one file date at a time; report growth per date.
 
-    The file date is the YYYY-MM-DD in the log file's name. Each date is one committed merge
-    into the same store, which starts from the stored dimensions with no file marked loaded.
-    Only the per-date sizes come back to the driver.
+    The file date is the YYYY-MM-DD in the log file's name. The store starts from the stored
+    dimensions, with no file marked as loaded. Only the sizes come back to the driver.
     """
-    records = raw.song_records(spark, folder)
-    events = raw.activity_log(spark, folder).withColumn(
-        "_day", F.regexp_extract("source_file", r"(\d{4}-\d{2}-\d{2})", 1).try_cast("date"))
-    users, songs = raw.user_dim(spark, folder), raw.song_dim(spark, folder)
-    nothing_loaded = raw.loaded_files(spark, folder).where(F.lit(False))
-    root = new_work_dir(spark, "daily-store")
-    days = [r["_day"] for r in events.select("_day").distinct().orderBy("_day").collect()]
-    no_records = records.where(F.lit(False))
-    load.run_load(spark, load.RawInputs(records, events.where(F.lit(False)).drop("_day")), root,
-                  users, songs, nothing_loaded, records)
-    rows = []
-    for day in days:
-        todays = events.where(F.col("_day") == F.lit(day)).drop("_day")
-        record = load.run_load(spark, load.RawInputs(no_records, todays), root, users, songs,
-                               nothing_loaded, records)
-        rows.append((day, record["songplays_added"], record["users"], record["time"]))
+    rows = list(daily_load.load_by_day(spark, raw.song_records(spark, folder), raw.activity_log(spark, folder),
+                                       raw.user_dim(spark, folder), raw.song_dim(spark, folder), new_work_dir(spark, "daily-store")))
     return spark.createDataFrame(rows, DAILY_SCHEMA)
 
 

@@ -15,6 +15,8 @@ from pyspark.sql.types import StringType
 
 # The user whose first session the three lookups ask about.
 LOOKUP_USER = 26
+# Files of a stored lookup table by its partition key; fixed, so that later loads can add to it.
+LOOKUP_BUCKETS = 16
 EXTRACT_SCHEMA = struct(*[(c, StringType()) for c in EXTRACT_COLUMNS])
 
 
@@ -33,19 +35,27 @@ def validate_csv_casts(spark: SparkSession, folder: str) -> DataFrame:
     return wide.invalid_fields(raw.event_csv(spark, folder))
 
 
+def _stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One lookup table, stored by its keys in a fresh database."""
+    root = new_work_dir(spark, name)
+    database = create_namespace(spark, f"lookup_{uuid.uuid4().hex[:12]}", root)
+    return wide.store_lookup_table(spark, wide.LOOKUP_BUILDERS[name](_valid(spark, folder)), database, name,
+                                   LOOKUP_TABLES[name], LOOKUP_BUCKETS, root)
+
+
 def plays_by_session(spark: SparkSession, folder: str) -> DataFrame:
     """Plays keyed by (session_id, item_in_session), one row per key."""
-    return wide.plays_by_session(_valid(spark, folder))
+    return _stored(spark, folder, "song_details")
 
 
 def plays_by_user_session(spark: SparkSession, folder: str) -> DataFrame:
     """Plays keyed by (user_id, session_id, item_in_session) with the listener's names."""
-    return wide.plays_by_user_session(_valid(spark, folder))
+    return _stored(spark, folder, "song_details_user")
 
 
 def listeners_by_song(spark: SparkSession, folder: str) -> DataFrame:
     """Listeners keyed by (song_title, user_id)."""
-    return wide.listeners_by_song(_valid(spark, folder))
+    return _stored(spark, folder, "user_details")
 
 
 def listeners_per_song(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,10 +105,9 @@ def wide_tables_load(spark: SparkSession, folder: str) -> DataFrame:
     extract_path = write_csv_quoted(wide.play_extract(csv), f"{root}/play_extract")
     write_parquet(wide.invalid_fields(csv), f"{root}/cast_failures")
     database = create_namespace(spark, f"wide_{uuid.uuid4().hex[:12]}", f"{root}/tables")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     stored = {}
     for name, df in wide.build_lookup_tables(wide.valid_plays(csv)).items():
-        stored[name] = wide.store_lookup_table(spark, df, database, name, LOOKUP_TABLES[name], buckets,
+        stored[name] = wide.store_lookup_table(spark, df, database, name, LOOKUP_TABLES[name], LOOKUP_BUCKETS,
                                                f"{root}/tables")
     key = wide.first_session_of(stored["song_details_user"], LOOKUP_USER)
     # Key lookups read only the bucket holding the key once bucketed scans are always used.

@@ -17,7 +17,7 @@ def plays_by_day_and_level(facts: DataFrame) -> DataFrame:
     day = F.to_date(utc_wall_clock_of("start_time")).alias("day")
     return facts.groupBy(day, "level").agg(
         F.count(F.lit(1)).alias("plays"),
-        F.countDistinct("user_id").alias("listeners"),
+        F.countDistinct(F.nullif("user_id", F.lit(""))).alias("listeners"),
         F.countDistinct("user_id", "session_id").alias("sessions"),
     )
 

@@ -103,26 +103,16 @@ def match_rates(events: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-# Relative standard error of the distinct-listener sketch: 1%, so 5% is five standard errors.
-LISTENER_SKETCH_RSD = 0.01
-# Titles whose sketch estimate is at most this many listeners are counted exactly instead:
-# a dense sketch can merge two users into one register, which is a large error on a small count.
-EXACT_LISTENER_LIMIT = 1000
-
-
-def approx_listeners(events: DataFrame, rsd: float = LISTENER_SKETCH_RSD,
-                     exact_limit: int = EXACT_LISTENER_LIMIT) -> DataFrame:
-    """Distinct listeners per title: a HyperLogLog++ estimate (merged map-side, so a hot
-    title costs one sketch per task), replaced by the exact count for titles whose estimate
-    is small. The exact pass moves only distinct (title, user) pairs of those titles."""
-    listened = known_user(plays(events)).where(F.col("song").isNotNull()) \
-        .select(F.col("song").alias("song_title"), "userId")
-    sketched = listened.groupBy("song_title").agg(F.approx_count_distinct("userId", rsd).alias("estimate"))
-    small = sketched.where(F.col("estimate") <= exact_limit).select("song_title")
-    exact = (listened.join(small, on="song_title", how="left_semi").distinct()
-             .groupBy("song_title").agg(F.count(F.lit(1)).alias("exact")))
-    return sketched.join(exact, on="song_title", how="left").select(
-        "song_title", F.coalesce("exact", "estimate").cast("double").alias("listeners"))
+# Logarithm of the sketch's size: its standard error is below 1% for large audiences, and small
+# ones are counted almost exactly.
+LISTENER_SKETCH_BITS = 14
+
+
+def approx_listeners(events: DataFrame, bits: int = LISTENER_SKETCH_BITS) -> DataFrame:
+    """Estimated distinct listeners per title, by one sketch that is merged map-side."""
+    listened = known_user(plays(events)).where(F.col("song").isNotNull())
+    return listened.groupBy(F.col("song").alias("song_title")).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("userId", bits)).cast("double").alias("listeners"))
 
 
 def dense_play_ids(events: DataFrame) -> DataFrame:

@@ -140,8 +140,9 @@ def match_catalog(songs: DataFrame, artists: DataFrame) -> DataFrame:
     return one_song_per_match_key(build_songs_with_artist(songs, artists), ["title", "name", "duration"])
 
 
-def _fact_columns(matched: DataFrame, start_time) -> DataFrame:
+def _fact_columns(matched: DataFrame, start_time, *more: str) -> DataFrame:
     return matched.select(
+        *more,
         "songplay_id",
         start_time.alias("start_time"),
         F.col("userId").alias("user_id"),
@@ -154,12 +155,12 @@ def _fact_columns(matched: DataFrame, start_time) -> DataFrame:
     )
 
 
-def build_songplays(events: DataFrame, catalog: DataFrame, start_id: int = 1) -> DataFrame:
+def build_songplays(events: DataFrame, catalog: DataFrame, start_id: int = 1, more: tuple = ()) -> DataFrame:
     """Plays with a time matched on title, artist name and rounded length; numbered densely
-    from ``start_id`` in arrival order; misses dropped."""
+    from ``start_id`` in arrival order; misses dropped. ``more`` names event columns to keep."""
     matched = lookup_song(timed_plays(events), catalog)
     numbered = dense_ids(matched, "source_file", "line_in_file", "songplay_id", start=start_id)
-    return _fact_columns(numbered, millis_to_second_rounded("ts"))
+    return _fact_columns(numbered, millis_to_second_rounded("ts"), *more)
 
 
 def notebook_catalog(records: DataFrame) -> DataFrame:

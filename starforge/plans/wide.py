@@ -158,8 +158,10 @@ def store_lookup_table(spark: SparkSession, df: DataFrame, database: str, name:
         merged = _one_per_key(both, list(spec.key), values, F.col("_batch"))
         staging = f"`{database}`.`{name}_next`"
         save_laid_out(merged, staging, spec, buckets, path=path, mode="overwrite")
-        spark.sql(f"DROP TABLE {table}")
-        spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
+        # One statement makes the new version current, so a stop at any point keeps a whole table.
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.sql(f"REFRESH TABLE {table}")
+        spark.sql(f"DROP TABLE {staging}")
     else:
         save_laid_out(df, table, spec, buckets, path=path, mode="overwrite")
     return spark.table(table)
