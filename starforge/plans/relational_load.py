@@ -77,7 +77,7 @@ def committed(spark: SparkSession, root: str) -> list[dict]:
     try:
         commits = spark.read.schema(COMMITS_SCHEMA).parquet(f"{root}/commits")
     except Exception as exc:  # a store with no commit yet has no commits folder
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        if "PATH_NOT_FOUND" in str(exc):
             return []
         raise
     return [r.asDict() for r in commits.orderBy("version").collect()]
