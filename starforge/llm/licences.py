@@ -51,6 +51,7 @@ def find_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:
     Null and empty texts are no licence. Of licences with equal canonical texts the first by
     name counts. Repeated rows are matched alike; a column named ``licence_id`` is replaced.
     """
-    known = (licences.where(canonical(F.col("licence_text")) != "").groupBy(digest(F.col("licence_text")).alias("_digest"))
+    known = (licences.where(canonical(F.col("licence_text")) != "").groupBy(digest(F.col("licence_text")).alias("digest"))
              .agg(F.min("licence_id").alias("licence_id")))
-    return docs.drop("licence_id").withColumn("_digest", digest(F.col("text"))).join(known, "_digest", "left").drop("_digest")
+    rows = docs.drop("licence_id").select(digest(F.col("text")).alias("digest"), F.struct("*").alias("doc"))
+    return rows.join(known, "digest", "left").select("doc.*", "licence_id")

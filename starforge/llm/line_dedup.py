@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from starforge.llm.text_bytes import SPACES
 from starforge.session import new_work_dir
@@ -53,20 +54,19 @@ def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _drop_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Columns in: text, repeated hashes. Columns out: the same place, what is left, counts."""
+    """Columns in: the rest of a row, text, repeated hashes. Columns out: the rest, what is left, counts."""
     for batch in batches:
         rows = []
-        for text, repeated in zip(batch.column("text"), batch.column("_repeated"), strict=True):
+        for text, repeated in zip(batch.column("text"), batch.column("repeated"), strict=True):
             text = text.as_py()
             gone = set(repeated.as_py() or ())
             lines = (text or "").split("\n")
             left = [x for x, key in zip(lines, _line_keys(text), strict=True) if key not in gone] if gone else lines
             rows.append(("\n".join(left) if gone else text, len(lines), len(lines) - len(left)))
         kept, n, dropped = zip(*rows, strict=True) if rows else ((), (), ())
-        names = [x for x in batch.schema.names if x not in ("text", "_repeated")]
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(x) for x in names), pa.array(kept, pa.string()), pa.array(n, pa.int64()), pa.array(dropped, pa.int64())],
-            [*names, "text", "n_lines", "n_dropped"])
+            [batch.column("rest"), pa.array(kept, pa.string()), pa.array(n, pa.int64()), pa.array(dropped, pa.int64())],
+            ["rest", "text", "n_lines", "n_dropped"])
 
 
 def _save_run(hashes: DataFrame, level: int) -> Run:
@@ -107,10 +107,12 @@ def dedup_batch(docs: DataFrame, runs: list[Run], path: str) -> tuple[DataFrame,
     ten characters always stay, and so do repeats within the document that holds a line first.
 
     Writes the batch to ``path`` and returns it with ``n_lines`` and ``n_dropped``, and the new
-    runs. A null text counts as one empty line and stays null. ``doc_id`` is an integer key.
+    runs. A null text counts as one empty line and stays null. ``doc_id`` is an integer key; rows
+    that repeat one are cleaned alike, and a row without one keeps all its lines.
     """
     spark = docs.sparkSession
-    lines = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_hash_lines, "doc_id long, line binary")
+    lines = (docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
+             .mapInArrow(_hash_lines, "doc_id long, line binary"))
     lines_path = new_work_dir(spark, "line-hashes")
     lines.write.parquet(lines_path)
     lines = spark.read.parquet(lines_path)
@@ -124,25 +126,27 @@ def dedup_batch(docs: DataFrame, runs: list[Run], path: str) -> tuple[DataFrame,
     keys.write.parquet(keys_path)
     keys = spark.read.parquet(keys_path)
     repeated = (lines.join(keys.where("seen OR first < last"), "line").where("seen OR doc_id > first")
-                .groupBy("doc_id").agg(F.collect_list("line").alias("_repeated")))
+                .groupBy("doc_id").agg(F.collect_list("line").alias("repeated")))
 
     columns = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
-    schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in columns),
-                        "text string, n_lines long, n_dropped long"])
-    (docs.select(*columns, "text").join(repeated, "doc_id", "left").select(*columns, "text", "_repeated")
-     .mapInArrow(_drop_lines, schema).write.parquet(path))
+    # The other columns travel as one, so that their names can't clash with those used here.
+    rows = docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in columns)).alias("rest"))
+    schema = StructType([rows.schema["rest"], *StructType.fromDDL("text string, n_lines long, n_dropped long").fields])
+    (rows.join(repeated, "doc_id", "left").select("rest", "text", "repeated").mapInArrow(_drop_lines, schema)
+     .select("rest.*", "text", "n_lines", "n_dropped").write.parquet(path))
     return spark.read.parquet(path), _compact(spark, [*runs, _save_run(keys.where("NOT seen").select("line"), 0)])
 
 
 def dedup_lines(docs: DataFrame, batches: int) -> DataFrame:
-    """Run ``dedup_batch`` over all documents, in batches of neighbouring ``doc_id``."""
+    """Run ``dedup_batch`` over all documents, in batches of neighbouring ``doc_id`` (null: the first)."""
     spark = docs.sparkSession
     cuts = docs.approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.01) if batches > 1 else []
     cuts = sorted({int(c) for c in cuts})
     root, runs, key = new_work_dir(spark, "line-dedup"), [], F.col("doc_id")
     parts = []
     for i, (low, high) in enumerate(zip([None, *cuts], [*cuts, None], strict=True)):
-        batch = docs.where((F.lit(True) if low is None else key > low) & (F.lit(True) if high is None else key <= high))
+        above, below = F.lit(True) if low is None else key > low, F.lit(True) if high is None else key <= high
+        batch = docs.where(above & below | key.isNull() if low is None else above & below)
         part, runs = dedup_batch(batch, runs, f"{root}/batch={i}")
         parts.append(part)
     for run in runs:

@@ -11,7 +11,7 @@ import math
 from bisect import bisect_left, insort
 from collections.abc import Mapping
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 # Documents that are packed together; bounds a task's memory, whatever the size of the corpus.
@@ -35,7 +35,7 @@ def pack_lengths(items: list[tuple[int, int]], costs: Mapping[int, float]) -> li
         sequences += [[(key, i * longest, longest)] for i in range(whole)]
         if length > whole * longest or not length:
             rests.append((length - whole * longest, key, whole * longest))
-    for length, key, start in sorted(rests, key=lambda x: (-x[0], x[1])):
+    for length, key, start in sorted(rests, key=lambda x: (-x[0], x[1] is not None, x[1])):
         at = bisect_left(frees, length)
         if at < len(frees):
             free = frees[at]
@@ -62,19 +62,23 @@ def pack(docs: DataFrame, length: Column, costs: Mapping[int, float]) -> DataFra
     Returns per sequence: ``sequence_id``, ``capacity``, ``used``, and in order ``doc_ids``,
     ``starts`` (first token within the document) and ``lengths``. Every token of every document
     lies in exactly one sequence; empty documents have an entry of length 0. Rows that repeat a
-    ``doc_id`` (an integer) are packed one by one.
+    ``doc_id`` (an integer or null) are packed one by one.
     """
     if not costs or min(costs) < 1 or min(costs.values()) <= 0:
         raise ValueError("sequences need positive lengths and costs")
     costs = dict(costs)
     groups = max(1, math.ceil(docs.count() / GROUP_DOCS))
 
-    def pack_group(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
-        packed = pack_lengths(list(zip(rows["doc_id"].tolist(), rows["n"].tolist(), strict=True)), costs)
-        return pd.DataFrame({
-            "sequence_id": [(key[0] << 36) + i for i in range(len(packed))], "capacity": [p[0] for p in packed], "used": [p[1] for p in packed],
-            **{name: [[x[k] for x in p[2]] for p in packed] for k, name in enumerate(("doc_ids", "starts", "lengths"))}})
+    numbers = pa.list_(pa.int64())
+    schema = pa.schema([("sequence_id", pa.int64()), ("capacity", pa.int64()), ("used", pa.int64()),
+                        ("doc_ids", numbers), ("starts", numbers), ("lengths", numbers)])
+
+    def pack_group(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        packed = pack_lengths(list(zip(rows["doc_id"].to_pylist(), rows["n"].to_pylist(), strict=True)), costs)
+        first = key[0].as_py() << 36
+        return pa.table([range(first, first + len(packed)), [p[0] for p in packed], [p[1] for p in packed],
+                         *([[x[k] for x in p[2]] for p in packed] for k in range(3))], schema=schema)
 
     return (docs.select(F.col("doc_id").cast("long"), F.coalesce(length, F.lit(0)).cast("long").alias("n"))
             .groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("group"))
-            .applyInPandas(pack_group, "sequence_id long, capacity long, used long, doc_ids array<long>, starts array<long>, lengths array<long>"))
+            .applyInArrow(pack_group, "sequence_id long, capacity long, used long, doc_ids array<long>, starts array<long>, lengths array<long>"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 # Keys in a numbering block: bounds the rows that one task sorts.
 BLOCK_KEYS = 1 << 16
@@ -32,17 +32,17 @@ def number_in_shards(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """Add ``slot``: 0, 1, 2, ... within each ``shard``, by ascending integer ``key``.
 
     Blocks of neighbouring keys are counted first, so that no task sorts a whole shard. Rows
-    that repeat a key get slots of their own; null keys come first.
+    that repeat a key get slots of their own; null keys come first. A column ``slot`` is replaced.
     """
-    from pyspark.sql import Window
-
-    blocked = rows.withColumn("_block", F.coalesce(F.floor(F.col(key) / BLOCK_KEYS), F.lit(-(1 << 62))))
-    before = Window.partitionBy("shard").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (blocked.groupBy("shard", "_block").agg(F.count("*").alias("_n"))
-              .select("shard", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
-    within = Window.partitionBy("shard", "_block").orderBy(key)
-    return (blocked.withColumn("_at", F.row_number().over(within) - 1).join(starts, ["shard", "_block"])
-            .withColumn("slot", (F.col("_start") + F.col("_at")).cast("long")).drop("_block", "_at", "_start"))
+    # The rows travel as one column, so that their names can't clash with those used here.
+    blocked = rows.drop("slot").select("shard", F.col(key).alias("key"), F.struct("*").alias("row")).withColumn(
+        "block", F.coalesce(F.floor(F.col("key") / BLOCK_KEYS), F.lit(-(1 << 62))))
+    before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (blocked.groupBy("shard", "block").agg(F.count("*").alias("n"))
+              .select("shard", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")))
+    within = Window.partitionBy("shard", "block").orderBy("key")
+    return (blocked.withColumn("at", F.row_number().over(within) - 1).join(starts, ["shard", "block"])
+            .select("row.*", (F.col("start") + F.col("at")).cast("long").alias("slot")))
 
 
 def write_shards(rows: DataFrame, path: str) -> None:

@@ -27,14 +27,16 @@ LEVEL = 3
 
 
 def with_first_copies(pages: DataFrame, folder: str) -> DataFrame:
-    """Add ``payload_digest`` (SHA-256) and ``refers_to``: the smallest ``page_id`` whose payload
-    is equal, or null for that page itself and for payloads under 100 bytes. Null html is empty.
+    """Take ``page_id``, ``url`` and ``html``; add ``payload_digest`` (SHA-256) and ``refers_to``.
+
+    That is the smallest ``page_id`` whose payload is equal, or null for that page itself and for
+    payloads under 100 bytes. Null html is empty.
 
     Digests of repeated payloads are stored in ``folder`` first: the join then has a shuffle of its
     own, in which Spark splits a payload that many pages share.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    hashed = pages.withColumn("payload_digest", F.sha2(payload, 256))
+    hashed = pages.select("page_id", "url", "html", F.sha2(payload, 256).alias("payload_digest"))
     (hashed.where(F.octet_length(F.col("html")) >= MIN_SHARED_BYTES).groupBy("payload_digest")
      .agg(F.min("page_id").alias("_first"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
      .write.parquet(folder))

@@ -7,11 +7,9 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
-    session = SparkSession.builder.master("local[4]").config("spark.ui.enabled", "false").config(
+    return SparkSession.builder.master("local[4]").config("spark.ui.enabled", "false").config(
+        "spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-")).config(
         "spark.sql.shuffle.partitions", "4").config("spark.sql.session.timeZone", "UTC").getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-"))
-    return session
 
 
 @pytest.fixture(scope="session")
