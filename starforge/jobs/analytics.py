@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.jobs.relational import SONGPLAYS_RELATIONAL_SQL, _FIRST_SONGS, songplays_relational_frame
+from starforge.jobs.relational import SONGPLAYS_RELATIONAL_SQL, _FIRST_SONGS
 from starforge.plans import analytics, relational as rel
 from starforge.sources import tables as raw
 
@@ -13,14 +13,16 @@ TOP_SONGS = 10
 
 def plays_by_day_and_level(spark: SparkSession, folder: str) -> DataFrame:
     """Plays, listeners and sessions per day and level in the relational fact."""
-    return analytics.plays_by_day_and_level(songplays_relational_frame(spark, folder))
+    catalog = rel.catalog_of(raw.song_records(spark, folder))
+    return analytics.plays_by_day_and_level(rel.match_plays(raw.activity_log(spark, folder), catalog))
 
 
 def top_songs(spark: SparkSession, folder: str) -> DataFrame:
     """The most played songs in the relational fact, with title and artist."""
     records = raw.song_records(spark, folder)
-    return analytics.top_songs(songplays_relational_frame(spark, folder), rel.build_songs(records),
-                               rel.build_artists(records), TOP_SONGS)
+    songs, artists = rel.build_songs(records), rel.build_artists(records)
+    facts = rel.match_plays(raw.activity_log(spark, folder), rel.match_catalog(songs, artists))
+    return analytics.top_songs(facts, songs, artists, TOP_SONGS)
 
 
 # Plays, listeners and sessions per UTC day and level.

@@ -55,13 +55,10 @@ def time_notebook(spark: SparkSession, folder: str) -> DataFrame:
     return rel.build_time_notebook(raw.activity_log(spark, folder))
 
 
-def songplays_relational_frame(spark: SparkSession, folder: str) -> DataFrame:
-    return rel.songplays_from_records(raw.activity_log(spark, folder), raw.song_records(spark, folder))
-
-
 def songplays_relational(spark: SparkSession, folder: str) -> DataFrame:
     """The relational fact, written as the songplays table and read back."""
-    path = write_parquet(songplays_relational_frame(spark, folder), f"{new_work_dir(spark, 'songplays')}/songplays")
+    facts = rel.build_songplays(raw.activity_log(spark, folder), rel.catalog_of(raw.song_records(spark, folder)))
+    path = write_parquet(facts, f"{new_work_dir(spark, 'songplays')}/songplays")
     return read_parquet(spark, path, SONGPLAYS_SCHEMA)
 
 
@@ -71,9 +68,8 @@ def songplays_notebook(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def songplays_preview(spark: SparkSession, folder: str) -> DataFrame:
-    """The first five facts by songplay_id; ids are dense from 1, so this is a filter, not a sort."""
-    fact = songplays_relational_frame(spark, folder)
-    return fact.where(F.col("songplay_id") <= 5).orderBy("songplay_id")
+    """The first five facts by songplay_id."""
+    return rel.first_songplays(raw.activity_log(spark, folder), rel.catalog_of(raw.song_records(spark, folder)), 5)
 
 
 def _store_inputs(spark: SparkSession, folder: str):

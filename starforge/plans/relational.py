@@ -8,7 +8,7 @@ against the stored dimension, so nothing gathers a hot user or song in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.time import (
@@ -28,7 +28,10 @@ from starforge.operators.matching import (
     lookup_song_left,
     one_song_per_match_key,
 )
-from starforge.specs import ARRIVAL_ORDER
+from starforge.operators.ordering import preview
+from starforge.session import new_work_dir
+from starforge.sinks import write_parquet
+from starforge.specs import ARRIVAL_ORDER, SONGPLAYS_SCHEMA
 
 USER_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level"]
 
@@ -140,10 +143,11 @@ def match_catalog(songs: DataFrame, artists: DataFrame) -> DataFrame:
     return one_song_per_match_key(build_songs_with_artist(songs, artists), ["title", "name", "duration"])
 
 
-def _fact_columns(matched: DataFrame, start_time, *more: str) -> DataFrame:
+def _fact_values(matched: DataFrame, start_time, *more: str) -> DataFrame:
+    """The fact's columns but for its id, after the columns that put it in order."""
     return matched.select(
+        *ARRIVAL_ORDER,
         *more,
-        "songplay_id",
         start_time.alias("start_time"),
         F.col("userId").alias("user_id"),
         "level",
@@ -155,12 +159,30 @@ def _fact_columns(matched: DataFrame, start_time, *more: str) -> DataFrame:
     )
 
 
+def _numbered(facts: DataFrame, start_id: int = 1, more: tuple = ()) -> DataFrame:
+    """Number facts densely in arrival order. They are stored first: the numbering reads its input
+    twice, and the match with the catalog should run once."""
+    path = write_parquet(facts, new_work_dir(facts.sparkSession, "matched-plays"))
+    stored = facts.sparkSession.read.schema(facts.schema).parquet(path)
+    return dense_ids(stored, *ARRIVAL_ORDER, "songplay_id", start=start_id).select(*more, *SONGPLAYS_SCHEMA.fieldNames())
+
+
+def match_plays(events: DataFrame, catalog: DataFrame, more: tuple = ()) -> DataFrame:
+    """The fact without ids: plays with a time, matched on title, artist name and rounded length;
+    misses dropped. For questions that don't need ids; ``more`` names event columns to keep."""
+    return _fact_values(lookup_song(timed_plays(events), catalog), millis_to_second_rounded("ts"), *more)
+
+
 def build_songplays(events: DataFrame, catalog: DataFrame, start_id: int = 1, more: tuple = ()) -> DataFrame:
-    """Plays with a time matched on title, artist name and rounded length; numbered densely
-    from ``start_id`` in arrival order; misses dropped. ``more`` names event columns to keep."""
-    matched = lookup_song(timed_plays(events), catalog)
-    numbered = dense_ids(matched, "source_file", "line_in_file", "songplay_id", start=start_id)
-    return _fact_columns(numbered, millis_to_second_rounded("ts"), *more)
+    """The matched plays, numbered densely from ``start_id`` in arrival order."""
+    return _numbered(match_plays(events, catalog, more), start_id, more)
+
+
+def first_songplays(events: DataFrame, catalog: DataFrame, n: int) -> DataFrame:
+    """The ``n`` facts with the smallest ids, in order. Only these are numbered, not the whole fact."""
+    first = preview(match_plays(events, catalog), n, ARRIVAL_ORDER)
+    place = F.row_number().over(Window.orderBy(*ARRIVAL_ORDER)).cast("long")
+    return first.withColumn("songplay_id", place).select(*SONGPLAYS_SCHEMA.fieldNames()).orderBy("songplay_id")
 
 
 def notebook_catalog(records: DataFrame) -> DataFrame:
@@ -172,10 +194,9 @@ def notebook_catalog(records: DataFrame) -> DataFrame:
 def build_songplays_notebook(events: DataFrame, records: DataFrame) -> DataFrame:
     """Every play, matched on title, artist name and exact length; misses keep NULL ids."""
     matched = lookup_song_left(plays(events), notebook_catalog(records))
-    numbered = dense_ids(matched, "source_file", "line_in_file", "songplay_id")
-    return _fact_columns(numbered, millis_to_timestamp("ts"))
+    return _numbered(_fact_values(matched, millis_to_timestamp("ts")))
 
 
-def songplays_from_records(events: DataFrame, records: DataFrame) -> DataFrame:
-    """The relational fact against the catalog alone (no stored songs)."""
-    return build_songplays(events, match_catalog(build_songs(records), build_artists(records)))
+def catalog_of(records: DataFrame) -> DataFrame:
+    """The match catalog of song records alone (no stored songs)."""
+    return match_catalog(build_songs(records), build_artists(records))

@@ -152,13 +152,13 @@ def save_laid_out(df: DataFrame, table: str, spec: TableSpec, buckets: int, path
     """Store a catalog table co-located by its distribution key and sorted by its sort key.
 
     Joins and key lookups on the distribution key then read co-located buckets without a shuffle.
-    Rows are first hash-partitioned by the distribution key into ``buckets`` partitions (the
-    same hash that assigns buckets), so each task writes one bucket file instead of one file
-    per bucket.
+    Rows are first brought together by the distribution key (the same hash that assigns buckets),
+    so that a bucket has few files. Adaptive execution spreads the rows of a hot key over several
+    tasks, each of which adds a file to its bucket.
     """
     rows = df.select(*spec.columns)
     if spec.distribute_by:
-        rows = rows.repartition(buckets, *spec.distribute_by)
+        rows = rows.hint("rebalance", buckets, *spec.distribute_by)
     writer = rows.write.mode(mode).format("parquet")
     if spec.distribute_by:
         writer = writer.bucketBy(buckets, *spec.distribute_by)

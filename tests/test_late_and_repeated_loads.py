@@ -7,8 +7,8 @@ from pyspark.sql.types import IntegerType, StringType
 from test_streaming import LANDED, land, scratch
 
 from starforge.functions.casts import is_float_text, is_int32_text
-from starforge.plans import daily_load, relational as rel, wide
-from starforge.sinks import create_namespace
+from starforge.plans import daily_load, relational as rel, warehouse, wide
+from starforge.sinks import create_namespace, save_laid_out
 from starforge.specs import TableSpec, struct
 from starforge.streaming import file_streams
 
@@ -55,3 +55,31 @@ def test_loading_by_day(spark):
 def test_log_files_without_a_date_are_named_in_the_error(spark):
     with pytest.raises(Exception, match="odd.json"):
         daily_load.with_file_date(events(spark, [play("log_data/odd.json", 0)])).agg(F.count(daily_load.DAY)).collect()
+
+
+def test_warehouse_load_again_under_another_partition_count(spark):
+    log, recs = events(spark, [play("log/d1.json", k, ts=1541106106796 + k % 2 * 1000) for k in range(4)]), records(spark, [record("s1"), record("s2")])
+    root, setting = scratch(), "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    try:
+        for partitions in ("3", "5"):
+            spark.conf.set(setting, partitions)
+            counts = {r.table_name: r.row_count for r in warehouse.run_staged_load(spark, log, recs, "load_again", root).collect()}
+    finally:
+        spark.conf.set(setting, before)
+    # Two seconds of one song for each load; the repeats of the staged rows make no more.
+    assert (counts["staging_events"], counts["staging_songs"], counts["songplays"]) == (8, 4, 4)
+
+
+def test_hot_key_is_written_by_several_tasks(spark):
+    spec = TableSpec("hot", struct(("k", IntegerType()), ("v", StringType())), key=("k",), distribute_by=("k",), sort_by=("k",))
+    database, setting = create_namespace(spark, "hot_keys", scratch()), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    rows = spark.range(0, 40_000, 1, 8).select(F.lit(7).alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, "200KB")
+        save_laid_out(rows, f"{database}.hot", spec, 4)
+    finally:
+        spark.conf.set(setting, before)
+    stored = spark.table(f"{database}.hot")
+    assert stored.count() == 40_000 and stored.select(F.input_file_name()).distinct().count() > 1

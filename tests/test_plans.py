@@ -40,7 +40,7 @@ def test_no_python_and_no_pair_joins(spark, job):
 
 def test_play_filter_and_column_pruning_reach_the_scan(spark):
     folder = data_dir("sf0.001")
-    plan = plan_of(rel.songplays_from_records(raw.activity_log(spark, folder), raw.song_records(spark, folder)))
+    plan = plan_of(rel.match_plays(raw.activity_log(spark, folder), rel.catalog_of(raw.song_records(spark, folder))))
     scans = [line for line in plan.splitlines() if "PushedFilters" in line or "ReadSchema" in line]
     text = "\n".join(scans)
     assert "EqualTo(page,NextSong)" in text
@@ -50,6 +50,11 @@ def test_play_filter_and_column_pruning_reach_the_scan(spark):
         assert unused not in log_schema
 
 
+def test_preview_numbers_only_the_first_rows(spark):
+    plan = plan_of(relational.songplays_preview(spark, data_dir("sf0.001")))
+    assert "TakeOrderedAndProject" in plan and "_blk" not in plan
+
+
 def test_first_record_filter_is_pushed(spark):
     plan = plan_of(audits.first_record_per_file(spark, data_dir("sf0.001")))
     assert "EqualTo(line_in_file,0)" in plan

@@ -43,7 +43,7 @@ def test_user_id_zero_is_real_and_blank_is_not(spark):
 def test_duplicate_catalog_record_gives_one_two_and_one_fact_rows(spark):
     recs = records(spark, [record("s1"), record("s2")])
     ev = events(spark, [play("d1", 0)])
-    assert rel.songplays_from_records(ev, recs).count() == 1
+    assert rel.build_songplays(ev, rel.catalog_of(recs)).count() == 1
     assert lake.songplays_sql(ev, recs).count() == 2
     assert wh.build_songplays(wh.stage_events(ev), wh.stage_songs(recs)[0]).count() == 1
 
@@ -51,7 +51,7 @@ def test_duplicate_catalog_record_gives_one_two_and_one_fact_rows(spark):
 def test_unmatched_play_in_time_tables_but_not_in_facts(spark):
     recs = records(spark, [record("s1", title="Other")])
     ev = events(spark, [play("d1", 0)])
-    assert rel.songplays_from_records(ev, recs).count() == 0
+    assert rel.build_songplays(ev, rel.catalog_of(recs)).count() == 0
     notebook = rel.build_songplays_notebook(ev, recs).collect()
     assert len(notebook) == 1 and notebook[0].song_id is None
     assert rel.build_time(ev).count() == 1
