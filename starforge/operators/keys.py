@@ -21,8 +21,9 @@ def insert_ignore(target: DataFrame, new: DataFrame, key: list[str]) -> DataFram
     return target.unionByName(fresh.select(*target.columns))
 
 
-def upsert_rows(target: DataFrame, new: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    """Insert-or-replace by key: a new row replaces the stored one; among new rows the one last in ``order`` wins."""
+def upsert_rows(target: DataFrame, new: DataFrame, key: list[str], order: list[str] = ()) -> DataFrame:
+    """Insert-or-replace by key: a new row replaces the stored one; among new rows the one last in
+    ``order`` wins (not needed where each key is new once)."""
     cols = [c for c in target.columns if c not in key]
     stored = target.select(*key, *cols, F.lit(0).alias("_batch"), *[F.lit(None).cast(new.schema[o].dataType).alias(o) for o in order])
     incoming = new.select(*key, *cols, F.lit(1).alias("_batch"), *order)

@@ -16,11 +16,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from functools import reduce
-
 from starforge.operators.checks import ConstraintViolation, duplicate_keys, orphans
-from starforge.operators.filters import plays
+from starforge.operators.filters import concat_batches, plays
 from starforge.plans import relational as rel
+from starforge.session import new_work_dir
 from starforge.sinks import read_parquet, run_concurrently, write_parquet
 from starforge.specs import (
     COUNTS_SCHEMA,
@@ -69,6 +68,9 @@ class StarState:
     last: dict | None = None
 
 
+# What the star needs of a play.
+PLAY_COLUMNS = ("source_file", "line_in_file", "page", "ts", "userId", "firstName", "lastName", "gender", "level",
+                "song", "artist", "length", "sessionId", "location", "userAgent")
 APPENDED = ("songplays", "time", "loaded_files")
 
 
@@ -110,18 +112,6 @@ def read_state(spark: SparkSession, root: str, initial_users: DataFrame, initial
     )
 
 
-def pending(df: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Rows of files the manifest does not list as loaded.
-
-    The input's distinct files (a partial aggregation) are checked against the manifest,
-    which grows with every load; the rows are then kept by a semi-join with the few pending
-    files of this run, a side small enough for adaptive execution to broadcast.
-    """
-    done = loaded.select(F.col("file_path").alias("source_file"))
-    files = df.select("source_file").distinct().join(done, on="source_file", how="left_anti")
-    return df.join(files, on="source_file", how="left_semi")
-
-
 def rejected_rows(records: DataFrame, events: DataFrame) -> DataFrame:
     """Records and plays that cannot be loaded: a song without id, a play without time."""
     songs = records.where(F.col("song_id").isNull()).select(
@@ -131,10 +121,31 @@ def rejected_rows(records: DataFrame, events: DataFrame) -> DataFrame:
     return songs.unionByName(untimed)
 
 
+def stage_pending(inputs: RawInputs, loaded: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Store what a load has to do, so that all its tables are built without reading the log again.
+
+    Returns the pending files (``file_path``, ``file_kind``), their records, and their plays with
+    the columns that the star needs.
+    """
+    spark = inputs.events.sparkSession
+    root = new_work_dir(spark, "pending")
+    named = concat_batches(*(df.select(F.col("source_file").alias("file_path"), F.lit(kind).alias("file_kind")).distinct()
+                             for df, kind in ((inputs.records, "song"), (inputs.events, "log"))))
+    write_parquet(named.join(loaded.select("file_path"), on="file_path", how="left_anti"), f"{root}/files")
+    files = spark.read.schema(named.schema).parquet(f"{root}/files")
+
+    def rows_of(df: DataFrame, kind: str) -> DataFrame:
+        new = files.where(F.col("file_kind") == kind).select(F.col("file_path").alias("source_file"))
+        return df.join(new, on="source_file", how="left_semi")
+
+    staged = {"records": rows_of(inputs.records, "song"), "plays": rows_of(plays(inputs.events).select(*PLAY_COLUMNS), "log")}
+    write_all({f"{root}/{name}": df for name, df in staged.items()})
+    return files, *(spark.read.schema(df.schema).parquet(f"{root}/{name}") for name, df in staged.items())
+
+
 def merge_step(inputs: RawInputs, state: StarState, all_records: DataFrame) -> dict[str, DataFrame]:
     """Tables of the next version: whole dimensions, and only the new facts, time keys and files."""
-    records = pending(inputs.records, state.loaded_files)
-    events = pending(inputs.events, state.loaded_files)
+    files, records, events = stage_pending(inputs, state.loaded_files)
     reuse = state.last is not None and not records.limit(1).collect()
     if reuse:
         songs = state.songs
@@ -148,12 +159,7 @@ def merge_step(inputs: RawInputs, state: StarState, all_records: DataFrame) -> d
         new_time = new_time.join(state.time.select("start_time"), on="start_time", how="left_anti")
     start = state.last["next_id"] if state.last else 1
     facts = rel.build_songplays(events, rel.match_catalog(songs, artists), start_id=start)
-    finished = (
-        records.select(F.col("source_file").alias("file_path"), F.lit("song").alias("file_kind"))
-        .unionByName(events.select(F.col("source_file").alias("file_path"), F.lit("log").alias("file_kind")))
-        .distinct()
-        .withColumn("loaded_at", F.current_timestamp())
-    )
+    finished = files.withColumn("loaded_at", F.current_timestamp())
     tables = {
         "songplays": facts, "users": users, "songs": songs, "artists": artists, "time": new_time,
         "loaded_files": finished, "rejected": rejected_rows(records, events),
@@ -200,7 +206,7 @@ def audit_version(spark: SparkSession, path: str, previous: tuple = (), dim_path
     for name in STAR_TABLES:
         if name not in carried:
             count_as(new.get(name, star[name]), f"rows:{name}")
-    audit = {r["what"]: r["n"] for r in reduce(lambda a, b: a.unionByName(b), parts).collect()}
+    audit = {r["what"]: r["n"] for r in concat_batches(*parts).collect()}
     audit.update({f"rows:{name}": n for name, n in carried.items()})
     return audit
 

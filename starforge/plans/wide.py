@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.casts import all_cast, cast_failures
-from starforge.operators.filters import has_artist
+from starforge.operators.filters import has_artist, key_lookup
+from starforge.operators.keys import upsert_rows
 from starforge.sinks import save_laid_out
 from starforge.specs import CSV_COLUMNS, EXTRACT_COLUMNS, TableSpec
 
@@ -114,20 +115,20 @@ def listeners_per_song(listeners: DataFrame) -> DataFrame:
 
 def session_item(table: DataFrame, session_id, item_in_session) -> DataFrame:
     """Artist, title and length played at one session position."""
-    return table.where((F.col("session_id") == F.lit(session_id)) & (F.col("item_in_session") == F.lit(item_in_session))) \
-        .select("artist", "song_title", "song_length")
+    return (key_lookup(table, session_id=session_id, item_in_session=item_in_session)
+            .select("artist", "song_title", "song_length"))
 
 
 def session_playlist(table: DataFrame, user_id, session_id) -> DataFrame:
     """A user's plays in one session in play order, with the user's names."""
-    return (table.where((F.col("user_id") == F.lit(user_id)) & (F.col("session_id") == F.lit(session_id)))
+    return (key_lookup(table, user_id=user_id, session_id=session_id)
             .orderBy("item_in_session")
             .select("item_in_session", "artist", "song_title", "user_first_name", "user_last_name"))
 
 
 def song_listeners(table: DataFrame, title: str) -> DataFrame:
     """Every listener of one title, by user id."""
-    return (table.where(F.col("song_title") == F.lit(title)).orderBy("user_id")
+    return (key_lookup(table, song_title=title).orderBy("user_id")
             .select("user_id", "user_first_name", "user_last_name"))
 
 
@@ -136,7 +137,7 @@ def first_session_of(by_user_session: DataFrame, user_id) -> tuple | None:
 
     Runs on the executors and brings back two integers.
     """
-    user_rows = by_user_session.where(F.col("user_id") == F.lit(user_id))
+    user_rows = key_lookup(by_user_session, user_id=user_id)
     row = user_rows.agg(F.min(F.struct("session_id", "item_in_session")).alias("m")).collect()[0]["m"]
     return None if row is None else (row["session_id"], row["item_in_session"])
 
@@ -152,10 +153,7 @@ def store_lookup_table(spark: SparkSession, df: DataFrame, database: str, name:
     table = f"`{database}`.`{name}`"
     path = f"{root}/{name}/v-{uuid.uuid4().hex[:12]}"
     if spark.catalog.tableExists(f"{database}.{name}"):
-        stored = spark.table(table).withColumn("_batch", F.lit(0))
-        both = stored.unionByName(df.select(*spec.columns).withColumn("_batch", F.lit(1)))
-        values = [c for c in spec.columns if c not in spec.key]
-        merged = _one_per_key(both, list(spec.key), values, F.col("_batch"))
+        merged = upsert_rows(spark.table(table), df, list(spec.key))
         staging = f"`{database}`.`{name}_next`"
         save_laid_out(merged, staging, spec, buckets, path=path, mode="overwrite")
         # One statement makes the new version current, so a stop at any point keeps a whole table.

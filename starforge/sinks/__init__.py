@@ -12,11 +12,12 @@ from __future__ import annotations
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.operators.dedupe import count_rows
+from starforge.operators.filters import concat_batches
 from starforge.specs import TableSpec
 
 
@@ -178,11 +179,7 @@ def insert_select(df: DataFrame, table: str) -> None:
 
 def row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, row_count) per table, counted on the executors when the result is read."""
-    parts = [
-        df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-        for name, df in tables.items()
-    ]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    return concat_batches(*(count_rows(df).select(F.lit(name).alias("table_name"), "row_count") for name, df in tables.items()))
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, mode: str = "append") -> None:

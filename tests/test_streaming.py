@@ -45,7 +45,7 @@ def test_stream_songplays_equal_batch_and_survive_restart(spark):
     file_streams.stream_songplays(spark, landing, LANDED, catalog, store, files_per_batch=1)
     land(landing, DAY2, 500)
     got = file_streams.stream_songplays(spark, landing, LANDED, catalog, store, files_per_batch=1)
-    want = rel.songplays_from_records(events(spark, DAY1 + DAY2), recs)
+    want = rel.build_songplays(events(spark, DAY1 + DAY2), rel.catalog_of(recs))
     assert sorted(got.collect()) == sorted(want.collect())
     assert sorted(r.songplay_id for r in got.collect()) == [1, 2, 3, 4]
 
@@ -80,5 +80,5 @@ def test_raw_log_files_get_positions_from_file_metadata(spark):
             fh.write("\n".join(json.dumps({k: v for k, v in r.items() if k != "_f"}) for r in raw_rows if r["_f"] == name))
         os.utime(path, (time.time() - 1000 + i, time.time() - 1000 + i))
     got = file_streams.stream_songplays(spark, landing, None, catalog, store, files_per_batch=1)
-    want = rel.songplays_from_records(events(spark, DAY1 + DAY2), recs)
+    want = rel.build_songplays(events(spark, DAY1 + DAY2), rel.catalog_of(recs))
     assert sorted(got.collect()) == sorted(want.collect())
