@@ -9,7 +9,6 @@ result in DuckDB SQL over the same tables; the tests compare them with the jobs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starforge.plans import daily_load, relational as rel
 from starforge.plans import relational_load as load
