@@ -8,7 +8,7 @@ against the stored dimension, so nothing gathers a hot user or song in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.time import (
@@ -89,18 +89,28 @@ def _merge_users(play_users: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
-def _play_users(events: DataFrame, level_order) -> DataFrame:
-    known = known_user(plays(events))
-    first = F.min_by(F.struct("firstName", "lastName", "gender"), F.struct(*ARRIVAL_ORDER))
-    return known.groupBy(F.col("userId").alias("user_id")).agg(
-        first.alias("_first"), F.max_by("level", level_order).alias("p_level")
-    ).select(
-        "user_id",
-        F.col("_first.firstName").alias("p_first_name"),
-        F.col("_first.lastName").alias("p_last_name"),
-        F.col("_first.gender").alias("p_gender"),
-        "p_level",
-    )
+def newest_file() -> Column:
+    """Order in which plays decide a level: files in turn, and of each file a user's first play."""
+    return F.struct(F.col("source_file"), -F.col("line_in_file"))
+
+
+def play_user_marks(events: DataFrame, level_order: Column) -> DataFrame:
+    """Per play user ``first`` (place and names of the first play) and ``last`` (level, and place in
+    ``level_order``, of the play that decides it). Marks of several loads merge by minimum and maximum."""
+    return known_user(plays(events)).groupBy(F.col("userId").alias("user_id")).agg(
+        F.min(F.struct(*ARRIVAL_ORDER, "firstName", "lastName", "gender")).alias("first"),
+        F.max(F.struct(level_order.alias("place"), "level")).alias("last"))
+
+
+def merge_marks(marks: DataFrame, target: DataFrame) -> DataFrame:
+    """Merge ``play_user_marks``, of one load or many, into a stored users table."""
+    merged = marks.groupBy("user_id").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return _merge_users(_named(merged), target)
+
+
+def _named(marks: DataFrame) -> DataFrame:
+    return marks.select("user_id", F.col("first.firstName").alias("p_first_name"), F.col("first.lastName").alias("p_last_name"),
+                        F.col("first.gender").alias("p_gender"), F.col("last.level").alias("p_level"))
 
 
 def build_users(events: DataFrame, target: DataFrame) -> DataFrame:
@@ -109,13 +119,12 @@ def build_users(events: DataFrame, target: DataFrame) -> DataFrame:
     So the level is that of the user's first play in the last file holding their plays:
     the maximum over (source_file ascending, line_in_file descending).
     """
-    level_order = F.struct(F.col("source_file"), -F.col("line_in_file"))
-    return _merge_users(_play_users(events, level_order), target)
+    return _merge_users(_named(play_user_marks(events, newest_file())), target)
 
 
 def build_users_notebook(events: DataFrame, target: DataFrame) -> DataFrame:
     """Merge play users play by play: the level is that of the user's last play."""
-    return _merge_users(_play_users(events, F.struct(*ARRIVAL_ORDER)), target)
+    return _merge_users(_named(play_user_marks(events, F.struct(*ARRIVAL_ORDER))), target)
 
 
 def timed_plays(events: DataFrame) -> DataFrame:

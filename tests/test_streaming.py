@@ -59,12 +59,22 @@ def test_stream_user_levels_equal_batch_merge(spark):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-def test_merging_a_file_again_changes_nothing(spark):
+def test_merging_files_again_or_out_of_order_changes_nothing(spark):
     dim = spark.createDataFrame([], USER_DIM_SCHEMA)
-    state = dim.selectExpr("*", "CAST(NULL AS STRING) AS level_file")
-    once = file_streams.merge_user_levels(file_streams.merge_user_levels(state, events(spark, DAY1)), events(spark, DAY2))
-    again = file_streams.merge_user_levels(once, events(spark, DAY1))
-    assert sorted(again.collect()) == sorted(once.collect())
+    first, second = (rel.play_user_marks(events(spark, day), rel.newest_file()) for day in (DAY1, DAY2))
+    want = sorted(rel.build_users(events(spark, DAY1 + DAY2), dim).collect())
+    assert sorted(rel.merge_marks(first.union(second), dim).collect()) == want
+    assert sorted(rel.merge_marks(second.union(first).union(first), dim).collect()) == want
+
+
+def test_user_levels_survive_a_restart_with_an_older_file(spark):
+    dim = spark.createDataFrame([("7", "Stored", "User", "F", "paid")], USER_DIM_SCHEMA)
+    landing, store = scratch(), scratch()
+    land(landing, DAY2, 1000)
+    file_streams.stream_user_levels(spark, landing, LANDED, dim, store, files_per_batch=1)
+    land(landing, DAY1, 500)
+    got = file_streams.stream_user_levels(spark, landing, LANDED, dim, store, files_per_batch=1)
+    assert sorted(got.collect()) == sorted(rel.build_users(events(spark, DAY1 + DAY2), dim).collect())
 
 
 def test_raw_log_files_get_positions_from_file_metadata(spark):
