@@ -22,7 +22,6 @@ from starforge.session import new_work_dir
 
 MIN_LINE_CHARS = 10
 RUNS_PER_LEVEL = 3
-RUN_BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -70,10 +69,15 @@ def _drop_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _save_run(hashes: DataFrame, level: int) -> Run:
-    """Write hashes as a sorted run, in a fresh folder of the shared root."""
+    """Write hashes as a sorted run, in a fresh folder of the shared root.
+
+    It has as many buckets as Spark's shuffles have partitions, so they grow with the cluster's
+    setting and a join with a run shuffles only the batch.
+    """
     spark = hashes.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     run = Run(level, f"line_run_{uuid.uuid4().hex[:12]}")
-    (hashes.repartition(RUN_BUCKETS, "line").write.bucketBy(RUN_BUCKETS, "line").sortBy("line")
+    (hashes.repartition(buckets, "line").write.bucketBy(buckets, "line").sortBy("line")
      .option("path", new_work_dir(spark, run.table)).saveAsTable(run.table))
     return run
 
