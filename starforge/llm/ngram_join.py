@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from starforge.llm import text_bytes
 from starforge.llm.graph import components
@@ -27,6 +27,8 @@ MISS_CHANCE = 1e-6
 # Bounds of a block of documents that are compared with each other or with another block.
 BLOCK_DOCS = 1000
 BLOCK_GRAMS = 1_500_000
+# Documents that every block of a cluster is compared with, so that groups reach across blocks.
+COMMON_DOCS = 16
 # Cells of the table of documents by n-grams that stands for one fragment of the order.
 FRAGMENT_CELLS = 1 << 21
 
@@ -131,19 +133,56 @@ def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         label = least
 
 
-def _links(docs: DataFrame, clusters: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links that connect all documents of a cluster that belong together: ``a``, ``b``.
-
-    A large cluster is cut into blocks, and each task compares two of them.
-    """
-    blocks = clusters.groupBy("cluster").agg(F.greatest(
+def _blocks(docs: DataFrame, *keys: str) -> DataFrame:
+    """How many blocks the documents of a group are cut into."""
+    return docs.groupBy(*keys).agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n_grams") / BLOCK_GRAMS)).cast("int").alias("blocks"))
-    placed = clusters.join(blocks, "cluster").withColumn("block", F.pmod(F.hash("doc_id"), "blocks"))
-    # Block i meets every other block in a tile (smaller, larger); a single block is tile (0, 0).
-    tiles = F.when(F.col("blocks") == 1, F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")))).otherwise(F.transform(
-        F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: k != F.col("block")),
-        lambda k: F.struct(F.least(k, "block").alias("i"), F.greatest(k, "block").alias("j"))))
 
+
+def _tile(i: Column, j: Column) -> Column:
+    return F.struct(F.least(i, j).alias("i"), F.greatest(i, j).alias("j"))
+
+
+def _blocks_with_common(clusters: DataFrame) -> DataFrame:
+    """Tiles in which each block is compared within itself, and with a few documents common to all
+    blocks of its cluster."""
+    common = (clusters.groupBy("cluster", F.pmod(F.xxhash64("doc_id"), F.lit(COMMON_DOCS)).alias("k")).agg(F.min("doc_id").alias("doc_id"))
+              .select("doc_id", F.lit(True).alias("common")))
+    placed = clusters.join(_blocks(clusters, "cluster"), "cluster").join(common, "doc_id", "left")
+    block = F.pmod(F.hash("doc_id"), "blocks")
+    return placed.select("doc_id", "cluster", F.when(
+        F.col("common"), F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: _tile(k, k)))
+        .otherwise(F.array(_tile(block, block))).alias("tiles"))
+
+
+def _strays_with_all(clusters: DataFrame, links: DataFrame) -> DataFrame:
+    """Tiles that compare all documents of a cluster which ``links`` leave in different groups.
+
+    In each cluster of several blocks the largest group needs no comparison within itself: only
+    the others, the strays, meet all documents. Blocks of strays have numbers below zero.
+    """
+    large = clusters.join(_blocks(clusters, "cluster").where("blocks > 1").select("cluster"), "cluster")
+    within = components(links.join(large.select(F.col("doc_id").alias("a")), "a", "left_semi"))
+    grouped = large.join(within.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id"))
+    largest = (grouped.groupBy("cluster", "component").agg(F.count("*").alias("n"))
+               .groupBy("cluster").agg(F.max_by("component", F.struct("n", "component")).alias("largest")))
+    sided = grouped.join(largest, "cluster").withColumn("stray", F.col("component") != F.col("largest"))
+    cut = _blocks(sided, "cluster", "stray")
+    strays, others = (cut.where(F.col("stray") == side).select("cluster", F.col("blocks").alias(name))
+                      for side, name in ((True, "stray_blocks"), (False, "other_blocks")))
+    placed = sided.join(strays, "cluster").join(others, "cluster").withColumn("block", F.when(
+        F.col("stray"), -1 - F.pmod(F.hash("doc_id"), "stray_blocks")).otherwise(F.pmod(F.hash("doc_id"), "other_blocks")))
+    met = F.sequence(-F.col("stray_blocks"), F.when(F.col("stray"), F.col("other_blocks") - 1).otherwise(F.lit(-1)))
+    return placed.select("doc_id", "cluster", F.transform(
+        F.filter(met, lambda k: k != F.col("block")), lambda k: _tile(k, F.col("block"))).alias("tiles"))
+
+
+def _links(docs: DataFrame, placed: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links that connect all documents of a tile that belong together: ``a``, ``b``.
+
+    ``placed`` has for each document its ``cluster`` and its ``tiles`` there; a task compares one tile.
+    """
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = text_bytes.SpanHasher(fold_case=True)
         for batch in batches:
@@ -165,7 +204,7 @@ def _links(docs: DataFrame, clusters: DataFrame, n: int, percent: int) -> DataFr
             if own.any():
                 yield pa.RecordBatch.from_arrays([pa.array(root[own]), pa.array(ids[own])], ["a", "b"])
 
-    return (likely_in(docs.select(F.col("doc_id").cast("long"), "text"), clusters).join(placed.select("doc_id", "cluster", tiles.alias("tiles")), "doc_id")
+    return (likely_in(docs.select(F.col("doc_id").cast("long"), "text"), placed).join(placed, "doc_id")
             .mapInArrow(with_sets, "doc_id long, cluster long, tiles array<struct<i:int,j:int>>, grams binary")
             .select("cluster", F.explode("tiles").alias("tile"), "doc_id", "grams")
             .select("cluster", "tile.i", "tile.j", "doc_id", "grams")
@@ -183,19 +222,24 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """
     spark = docs.sparkSession
     root = new_work_dir(spark, "ngram-join")
-    _signatures(docs, n, percent).write.parquet(f"{root}/sets")
-    sets = spark.read.parquet(f"{root}/sets")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
+    sets = stored(_signatures(docs, n, percent), "sets")
     # Stored, so that the join below has a shuffle of its own, in which Spark splits hot groups.
-    (sets.where("n_grams > 0").groupBy("n_grams", "sum_a", "sum_b").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-     .where("n > 1").drop("n").write.parquet(f"{root}/equal"))
-    copies = (sets.select("doc_id", "n_grams", "sum_a", "sum_b").join(spark.read.parquet(f"{root}/equal"), ["n_grams", "sum_a", "sum_b"])
-              .where("doc_id > first").select("doc_id", "first"))
-    copies.write.parquet(f"{root}/copies")
-    copies = spark.read.parquet(f"{root}/copies")
+    equal = stored(sets.where("n_grams > 0").groupBy("n_grams", "sum_a", "sum_b").agg(
+        F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "equal")
+    copies = stored(sets.select("doc_id", "n_grams", "sum_a", "sum_b").join(equal, ["n_grams", "sum_a", "sum_b"])
+                    .where("doc_id > first").select("doc_id", "first"), "copies")
 
     clusters = _candidates(sets.join(copies, "doc_id", "left_anti")).join(sets.select("doc_id", "n_grams"), "doc_id")
-    clusters.distinct().write.parquet(f"{root}/clusters")
-    links = _links(docs, spark.read.parquet(f"{root}/clusters"), n, percent)
+    clusters = stored(clusters.distinct(), "clusters")
+    links = stored(_links(docs, stored(_blocks_with_common(clusters), "blocks"), n, percent), "links")
+    strays = stored(_strays_with_all(clusters, links), "strays")
+    if not strays.isEmpty():
+        links = links.union(_links(docs, strays, n, percent))
     groups = components(links.union(copies.select("first", "doc_id")))
     return (sets.select("doc_id", "n_grams").join(groups.withColumnRenamed("vertex", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_grams", F.coalesce("component", "doc_id").alias("component_id")))
