@@ -100,8 +100,9 @@ def judge(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     clean = F.array_join(F.filter(F.split(text, "\n"), line_passes), "\n")
-    counted = docs.withColumn("quality_rules", F.struct(
-        *(value.alias(name) for name, value in text_counts(F.col("text")).items()), clean.alias("clean_text")))
+    counts = F.struct(*(value.alias(name) for name, value in text_counts(F.col("text")).items()), clean.alias("clean_text"))
+    # Exploded from an array of one: Spark would else work out the counts anew wherever they are used.
+    counted = docs.drop("quality_rules").select("*", F.explode(F.array(counts)).alias("quality_rules"))
     q = F.col("quality_rules")
     failed = (q.words.n < MIN_WORDS) | (q.words.repeated * 100 > q.words.n * MAX_REPEAT_PERCENT)
     lost = F.char_length(text) - F.char_length(q.clean_text)
