@@ -1,7 +1,8 @@
 """Find documents that are a known licence, whatever its layout, from Spark SQL functions only.
 
 A whole text is brought to a canonical form: lower case, without copyright lines and punctuation,
-with one spelling for equivalent words. Its digest is then joined to those of the known licences.
+with one spelling for equivalent words. Its digest is then joined to those of the known licences,
+each with and without its title and its appendix.
 """
 
 from __future__ import annotations
@@ -22,6 +23,32 @@ EQUIVALENT = {
     "judgement": "judgment", "merchantibility": "merchantability", "noninfringement": "non infringement",
     "https": "http", "copyright owner": "copyright holder", "copyright owners": "copyright holders",
 }
+# Titles that stand above licences besides their own name. Those of one licence that begin alike go from long to short.
+TITLES = {
+    "Apache-2.0": ["Apache License Version 2.0, January 2004 http://www.apache.org/licenses/", "Apache License Version 2.0, January 2004",
+                   "Apache License Version 2.0"],
+    "BSD-2-Clause": ["The 2-Clause BSD License", 'BSD 2-Clause "Simplified" License', "Simplified BSD License", "The Simplified BSD License",
+                     "FreeBSD License", "BSD License", "The BSD License"],
+    "BSD-3-Clause": ["The 3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License', "New BSD License", "The New BSD License",
+                     "Revised BSD License", "Modified BSD License", "BSD License", "The BSD License"],
+    "CC0-1.0": ["Creative Commons Legal Code CC0 1.0 Universal", "CC0 1.0 Universal"],
+    "GPL-2.0": ["GNU General Public License Version 2, June 1991"],
+    "GPL-3.0": ["GNU General Public License Version 3, 29 June 2007"],
+    "ISC": ["ISC License (ISC)", "The ISC License (ISC)"],
+    "LGPL-2.1": ["GNU Lesser General Public License Version 2.1, February 1999"],
+    "LGPL-3.0": ["GNU Lesser General Public License Version 3, 29 June 2007"],
+    "MIT": ["The MIT License (MIT)", "MIT License (MIT)", "The MIT License (Expat)", "Expat License",
+            "This software is released under the MIT license"],
+    "MPL-2.0": ["Mozilla Public License Version 2.0"],
+    "Zlib": ["The zlib/libpng License", "zlib/libpng License"],
+}
+# Where the parts begin, in canonical form, that many copies of a licence leave out up to the end.
+APPENDICES = [
+    " (?:appendix |addendum )?how to (?:apply the apache license to your work|apply these terms to your new|use this license for your documents) ",
+    " end of terms and conditions ",
+    " exhibit a (?:source code form license notice|mozilla public license) ",
+    " exhibit b incompatible with secondary licenses notice ",
+]
 
 
 def canonical(text: Column) -> Column:
@@ -45,13 +72,30 @@ def known_licences(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "licence_id string, licence_text string")
 
 
+def known_forms(licences: DataFrame) -> DataFrame:
+    """Every canonical text that counts as a licence: ``licence_id``, ``form``.
+
+    A licence is known under its name, its other titles and none, each with and without its appendix.
+    """
+    name, text = F.col("licence_id"), canonical(F.col("licence_text"))
+    other = F.create_map(*(F.lit(x) if isinstance(x, str) else F.array(*map(F.lit, x)) for pair in TITLES.items() for x in pair))
+    titles = F.concat(F.coalesce(F.try_element_at(other, name), F.array().cast("array<string>")),
+                      F.array(F.concat(F.lit("The "), name, F.lit(" License")), F.concat(name, F.lit(" License")), name))
+    cut = F.array(text, *(F.regexp_replace(text, f"{start}.*$", "") for start in APPENDICES),
+                  F.regexp_replace(text, "(?<= end of terms and conditions) .*$", ""))
+    texts = licences.select(name, F.transform(titles, canonical).alias("titles"), F.explode(F.array_distinct(cut)).alias("text")).where("text != ''")
+    own = F.coalesce(F.get(F.filter("titles", lambda title: F.startswith(F.col("text"), F.concat(title, F.lit(" ")))), F.lit(0)), F.lit(""))
+    texts = texts.withColumn("body", F.btrim(F.substr("text", F.char_length(own) + 1)))
+    return texts.select(name, F.explode(F.array_distinct(F.concat(
+        F.array("text", "body"), F.transform("titles", lambda title: F.concat(title, F.lit(" "), F.col("body")))))).alias("form"))
+
+
 def find_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:
     """Add ``licence_id`` to documents: the licence that a whole ``text`` is, else null.
 
-    Null and empty texts are no licence. Of licences with equal canonical texts the first by
-    name counts. Repeated rows are matched alike; a column named ``licence_id`` is replaced.
+    Null and empty texts are no licence. Of licences with an equal form (see ``known_forms``) the
+    first by name counts. Repeated rows are matched alike; a column named ``licence_id`` is replaced.
     """
-    known = (licences.where(canonical(F.col("licence_text")) != "").groupBy(digest(F.col("licence_text")).alias("digest"))
-             .agg(F.min("licence_id").alias("licence_id")))
+    known = known_forms(licences).groupBy(F.sha2("form", 256).alias("digest")).agg(F.min("licence_id").alias("licence_id"))
     rows = docs.drop("licence_id").select(digest(F.col("text")).alias("digest"), F.struct("*").alias("doc"))
     return rows.join(known, "digest", "left").select("doc.*", "licence_id")
