@@ -27,25 +27,42 @@ EQUIVALENT = {
 TITLES = {
     "Apache-2.0": ["Apache License Version 2.0, January 2004 http://www.apache.org/licenses/", "Apache License Version 2.0, January 2004",
                    "Apache License Version 2.0"],
+    "Artistic-1.0-Perl": ["The Artistic License", "Artistic License"],
+    "Artistic-2.0": ["The Artistic License 2.0", "Artistic License 2.0"],
     "BSD-2-Clause": ["The 2-Clause BSD License", 'BSD 2-Clause "Simplified" License', "Simplified BSD License", "The Simplified BSD License",
                      "FreeBSD License", "BSD License", "The BSD License"],
     "BSD-3-Clause": ["The 3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License', "New BSD License", "The New BSD License",
                      "Revised BSD License", "Modified BSD License", "BSD License", "The BSD License"],
+    "BSL-1.0": ["Boost Software License - Version 1.0 - August 17th, 2003", "Boost Software License 1.0"],
+    "CC-BY-4.0": ["Attribution 4.0 International", "Creative Commons Attribution 4.0 International"],
+    "CC-BY-SA-4.0": ["Attribution-ShareAlike 4.0 International", "Creative Commons Attribution-ShareAlike 4.0 International"],
     "CC0-1.0": ["Creative Commons Legal Code CC0 1.0 Universal", "CC0 1.0 Universal"],
+    "GFDL-1.2": ["GNU Free Documentation License Version 1.2, November 2002"],
+    "GFDL-1.3": ["GNU Free Documentation License Version 1.3, 3 November 2008"],
+    "GPL-1.0": ["GNU General Public License Version 1, February 1989"],
     "GPL-2.0": ["GNU General Public License Version 2, June 1991"],
     "GPL-3.0": ["GNU General Public License Version 3, 29 June 2007"],
     "ISC": ["ISC License (ISC)", "The ISC License (ISC)"],
+    "LGPL-2.0": ["GNU Library General Public License Version 2, June 1991"],
     "LGPL-2.1": ["GNU Lesser General Public License Version 2.1, February 1999"],
     "LGPL-3.0": ["GNU Lesser General Public License Version 3, 29 June 2007"],
     "MIT": ["The MIT License (MIT)", "MIT License (MIT)", "The MIT License (Expat)", "Expat License",
             "This software is released under the MIT license"],
+    "MPL-1.1": ["Mozilla Public License Version 1.1"],
     "MPL-2.0": ["Mozilla Public License Version 2.0"],
+    "OFL-1.1": ["SIL Open Font License Version 1.1 - 26 February 2007",
+                *("This Font Software is licensed under the SIL Open Font License, Version 1.1. This license is copied below, and is also "
+                  f"available with a FAQ at: {site} SIL Open Font License Version 1.1 - 26 February 2007"
+                  for site in ("http://scripts.sil.org/OFL", "https://openfontlicense.org"))],
+    "Unicode-3.0": ["Unicode License v3"],
+    "Unlicense": ["The Unlicense"],
     "Zlib": ["The zlib/libpng License", "zlib/libpng License"],
 }
 # Where the parts begin, in canonical form, that many copies of a licence leave out up to the end.
 APPENDICES = [
     " (?:appendix |addendum )?how to (?:apply the apache license to your work|apply these terms to your new|use this license for your documents) ",
     " end of terms and conditions ",
+    " creative commons is not a party to its public licenses ",
     " exhibit a (?:source code form license notice|mozilla public license) ",
     " exhibit b incompatible with secondary licenses notice ",
 ]
@@ -66,10 +83,11 @@ def digest(text: Column) -> Column:
     return F.sha2(canonical(text), 256)
 
 
-def known_licences(spark: SparkSession) -> DataFrame:
-    """The licence texts that come with the library: ``licence_id``, ``licence_text``."""
+def known_licences(spark: SparkSession, further: DataFrame | None = None) -> DataFrame:
+    """The licence texts that come with the library, and ``further`` ones: ``licence_id``, ``licence_text``."""
     rows = [(p.stem, p.read_text(encoding="utf-8")) for p in sorted(LICENCE_FOLDER.glob("*.txt"))]
-    return spark.createDataFrame(rows, "licence_id string, licence_text string")
+    known = spark.createDataFrame(rows, "licence_id string, licence_text string")
+    return known if further is None else known.unionByName(further.select(*known.columns))
 
 
 def known_forms(licences: DataFrame) -> DataFrame:
