@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from starforge.llm import (classifier, line_dedup, ngram_join, packing, quality_rules, sentencepiece_nbest, sharding, warc)
 from starforge.session import new_work_dir
+from starforge.sinks import read_parquet
 from starforge.sources.tables import read_table
 
 SHARDS = 16
@@ -67,12 +68,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's shard and place in it, and its shard if there were one more."""
+    """Write all documents into their shards, and list them as read back from there: each one's place, and its shard if there were one more."""
     docs = read_table(spark, folder, "documents")
     key, weights = F.col("doc_id"), dict.fromkeys(range(SHARDS), 1.0)
-    rows = docs.select("doc_id", byte_length(F.col("text")).cast("long").alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-                       F.lit("key").alias("law"), sharding.shard_of(key, weights).alias("shard"),
-                       sharding.shard_of(key, weights | {SHARDS: 1.0}).alias("grown_shard"))
+    placed, path = docs.withColumn("shard", sharding.shard_of(key, weights)), new_work_dir(spark, "shards")
+    sharding.write_shards(placed, path)
+    rows = read_parquet(spark, path, placed.schema).select(
+        "doc_id", byte_length(F.col("text")).cast("long").alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("key").alias("law"), "shard", sharding.shard_of(key, weights | {SHARDS: 1.0}).alias("grown_shard"))
     return sharding.number_in_shards(rows).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
