@@ -15,20 +15,25 @@ from pyspark.sql import Column, DataFrame, functions as F
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MAX_LOST_PERCENT = 30
-# A line fails with more than this many marks for 100 characters.
+# A line fails with at least so many marks, if they are more than this many for 100 characters.
+MIN_MARKS = 3
 MAX_MARK_PERCENT = 5
 NAVIGATION_SEPARATORS = 3
-# Boilerplate phrases count in lines up to this length: longer ones are prose that mentions them.
+# Boilerplate phrases count where they make up most of a line of up to this length: others are prose that mentions them.
 BOILERPLATE_CHARS = 200
 
 WHITE = r"[\x20\x09-\x0D]"
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = r"[#*$%&|<>]"
 MARKS = r"[#*$%&|<>]|!!"
+# Marks of headings, list items and quotes at the start of a line, also nested ones.
+LEADING_MARKS = r"^(?:[\x20\t]*(?:#{1,6}|[*>])(?=[\x20\t]))+"
 SEPARATORS = r" [|>»›•·] "
+# Phrases with the words that usually go with them.
 BOILERPLATE = (r"(?i)\b(?:accept (?:all )?cookies|cookie policy|privacy policy|terms of (?:use|service)"
-               r"|all rights reserved|enable javascript|subscribe to our newsletter|(?:sign|log) in to"
-               r"|click here|share this|read more)\b")
+               r"|(?:copyright\b[^.!?]{0,80}[.,]? *)?all rights reserved|(?:please )?enable javascript(?: (?:and cookies )?(?:to|in)\b[^.!?]{0,60})?"
+               r"|(?:please )?subscribe to our newsletter(?: (?:to|for)\b[^.!?]{0,60})?|(?:please )?(?:sign|log) in to\b[^.!?]{0,40}"
+               r"|click here(?: (?:to|for)\b[^.!?]{0,60})?|share this(?: (?:post|page|article|story))?|read more)\b")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -86,9 +91,11 @@ def text_counts(text: Column) -> dict[str, Column]:
 def line_passes(line: Column) -> Column:
     """False for lines of marks, navigation or boilerplate; blank lines pass."""
     chars = F.char_length(line)
-    return ((F.regexp_count(line, F.lit(MARKS)) * 100 <= chars * MAX_MARK_PERCENT)
+    marks = F.regexp_count(F.regexp_replace(line, LEADING_MARKS, ""), F.lit(MARKS))
+    other = F.char_length(F.btrim(F.regexp_replace(line, BOILERPLATE, ""), F.lit(SPACES)))
+    return (((marks < MIN_MARKS) | (marks * 100 <= chars * MAX_MARK_PERCENT))
             & (F.regexp_count(line, F.lit(SEPARATORS)) < NAVIGATION_SEPARATORS)
-            & ~((chars <= BOILERPLATE_CHARS) & line.rlike(BOILERPLATE)))
+            & ~((chars <= BOILERPLATE_CHARS) & line.rlike(BOILERPLATE) & (other * 2 < F.char_length(F.btrim(line, F.lit(SPACES))))))
 
 
 def judge(docs: DataFrame) -> DataFrame:
