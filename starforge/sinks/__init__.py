@@ -108,8 +108,11 @@ def write_csv_quoted(df: DataFrame, path: str, mode: str = "overwrite") -> str:
 
 
 def read_csv_text(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read quoted CSV by position as text, skipping each file's header; '""' reads as ''."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    """Read back what ``write_csv_quoted`` wrote, by position as text; '""' reads as ''.
+
+    Fields may hold line breaks, so each file is read whole by one task.
+    """
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS, multiLine="true", lineSep="\n").csv(path)
 
 
 def create_namespace(spark: SparkSession, name: str, location: str | None = None, reset: bool = False,
