@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from starforge.llm import (classifier, line_dedup, ngram_join, packing, quality_rules, sentencepiece_nbest, sharding, warc)
+from starforge.llm import (classifier, filter_audit, hard_negatives, line_dedup, ngram_join, packing, quality_rules,
+                           sentencepiece_nbest, sharding, token_counts, warc)
 from starforge.session import new_work_dir
 from starforge.sinks import read_parquet
 from starforge.sources.tables import read_table
@@ -19,6 +20,11 @@ VOCABULARY_FILE = "piece_bpe_32k.model"
 # until attention outweighs that.
 SEQUENCE_COSTS = {2048: 1.0, 4096: 1.9, 8192: 3.7, 16384: 7.7}
 
+# Tokens that a model reads at once, and the steps into which one unit of a vector is cut for whole scores.
+CONTEXT_TOKENS = 4096
+VECTOR_STEPS = 256.0
+LABELS = 10
+
 
 def held_out(doc_id: Column) -> Column:
     """A fifth of all documents, by id: their labels are for measuring only."""
@@ -91,3 +97,42 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality_rules.judge(read_table(spark, folder, "documents").select("doc_id", "text"))
     return judged.select("doc_id", *(f"quality_rules.{c}" for c in (
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")))
+
+
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it is longer than a model reads at once."""
+    counter = token_counts.load_counter(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    text = F.col("text")
+    counted = read_table(spark, folder, "documents").select(
+        "doc_id", F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"), token_counts.n_tokens(text, counter).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def training_triplets(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector and its five nearest ones of the same label.
+
+    A seventh of the labels is moved on by one, as noise that the mining has to live with. Vectors
+    with a component that is null or not finite take no part.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % LABELS).otherwise(F.col("label"))
+    usable = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    rows = read_table(spark, folder, "embeddings").where(usable).select(
+        F.col("vec_id").alias("id"), label.alias("label"),
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * VECTOR_STEPS)).alias("vector"))
+    return hard_negatives.mine(rows, F.col("id") % 100 == 0)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source, in every order.
+
+    A: few words. B: few different words. C: many capitals. D: a symbol. E: text of an earlier document.
+    """
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", F.coalesce("source", F.lit("")).alias("part"), F.sha2(text, 256).alias("text_key"), filter_audit.text_counts(F.col("text")).alias("c"))
+    marks = read_table(spark, folder, "labels").where("doc_id IS NOT NULL").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("is_good"), F.max(F.col("toxic") == 1).alias("is_toxic"))
+    conditions = [F.expr(c) for c in (
+        "c.n_words < 50", "100 * c.n_distinct_words < 65 * c.n_words", "100 * c.n_capitals > 5 * c.n_chars", "c.n_symbols > 0")]
+    failed = filter_audit.failure_counts(docs.join(marks, "doc_id", "left"), conditions, {"good": F.col("is_good"), "toxic": F.col("is_toxic")})
+    return filter_audit.order_effects(failed, "ABCDE")
