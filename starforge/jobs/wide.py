@@ -5,10 +5,20 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starforge.plans import wide
 from starforge.session import new_work_dir
-from starforge.sinks import create_namespace, read_csv_text, row_counts, write_csv_quoted, write_parquet
+from starforge.sinks import (
+    bucket_lookups,
+    buckets_read,
+    create_namespace,
+    is_complete,
+    read_csv_text,
+    row_counts,
+    write_csv_quoted,
+    write_parquet,
+)
 from starforge.sources import tables as raw
 from starforge.specs import EXTRACT_COLUMNS, LOOKUP_TABLES, struct
 from pyspark.sql.types import StringType
@@ -97,6 +107,52 @@ def song_listeners(spark: SparkSession, folder: str) -> DataFrame:
     return wide.song_listeners(wide.listeners_by_song(valid), title)
 
 
+def _lookups(tables: dict[str, DataFrame]) -> list[tuple[str, DataFrame]]:
+    """The three lookups on the given tables, by name; none if the lookup user has no plays."""
+    key = wide.first_session_of(tables["song_details_user"], LOOKUP_USER)
+    if key is None:
+        return []
+    item = wide.session_item(tables["song_details"], *key)
+    title = item.select("song_title").first()[0]
+    return [("session_item_lookup", item.withColumn("item_in_session", F.lit(key[1]))),
+            ("session_playlist", wide.session_playlist(tables["song_details_user"], LOOKUP_USER, key[0]).withColumn("user_id", F.lit(LOOKUP_USER))),
+            ("song_listeners", wide.song_listeners(tables["user_details"], title).withColumn("song_title", F.lit(title)))]
+
+
+LOOKUP_ANSWERS = ("lookup string, item_in_session int, user_id int, artist string, song_title string, song_length float, "
+                  "user_first_name string, user_last_name string, buckets_read int")
+
+
+def lookup_by_stored_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the three lookup tables by their keys and answer the three lookups from them, each from one bucket."""
+    tables = {name: _stored(spark, folder, name) for name in wide.LOOKUP_BUILDERS}
+    path, columns = f"{new_work_dir(spark, 'answers')}/answers", LOOKUP_ANSWERS.split(", ")
+    with bucket_lookups(spark):
+        for lookup, answer in _lookups(tables):
+            answer = answer.withColumns({"lookup": F.lit(lookup), "buckets_read": F.lit(buckets_read(answer))})
+            write_parquet(answer.select(*(
+                (F.col(name) if name in answer.columns else F.lit(None)).cast(kind).alias(name) for name, kind in map(str.split, columns))), path, "append")
+    return spark.read.schema(LOOKUP_ANSWERS).parquet(path) if tables and is_complete(spark, path) else spark.createDataFrame([], LOOKUP_ANSWERS)
+
+
+# Rows below the first text are the first delivery of CSV logs; those from the second on are the next one.
+FIRST_BELOW, SECOND_FROM = "event_data/2026", "event_data/2025-12-15"
+
+
+def wide_tables_second_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill the lookup tables from a first delivery of CSV logs, add a second one that overlaps it, and report what changed."""
+    root, valid = new_work_dir(spark, "wide"), _valid(spark, folder)
+    database = create_namespace(spark, f"wide_{uuid.uuid4().hex[:12]}", f"{root}/tables")
+    first, second = (wide.build_lookup_tables(valid.where(part)) for part in (F.col("source_file") < FIRST_BELOW, F.col("source_file") >= SECOND_FROM))
+    rows = []
+    for name, spec in LOOKUP_TABLES.items():
+        where = (database, name, spec, LOOKUP_BUCKETS, f"{root}/tables")
+        wide.store_lookup_table(spark, first[name], *where)
+        before, replaced, added = wide.add_to_lookup_table(spark, second[name], *where)
+        rows.append((name, before, replaced, added, spark.table(f"`{database}`.`{name}`").count()))
+    return spark.createDataFrame(rows, "table_name string, rows_first long, rows_replaced long, rows_added long, row_count long")
+
+
 def wide_tables_load(spark: SparkSession, folder: str) -> DataFrame:
     """Extract, report failed casts, store the three lookup tables once per key, answer the
     three lookups from the stored tables; returns the stored tables' sizes."""
@@ -109,22 +165,9 @@ def wide_tables_load(spark: SparkSession, folder: str) -> DataFrame:
     for name, df in wide.build_lookup_tables(wide.valid_plays(csv)).items():
         stored[name] = wide.store_lookup_table(spark, df, database, name, LOOKUP_TABLES[name], LOOKUP_BUCKETS,
                                                f"{root}/tables")
-    key = wide.first_session_of(stored["song_details_user"], LOOKUP_USER)
-    # Key lookups read only the bucket holding the key once bucketed scans are always used.
-    auto_scan = spark.conf.get("spark.sql.sources.bucketing.autoBucketedScan.enabled")
-    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
-    try:
-        if key is not None:
-            item = wide.session_item(stored["song_details"], *key)
-            write_parquet(item, f"{root}/answers/session_item_lookup")
-            write_parquet(wide.session_playlist(stored["song_details_user"], LOOKUP_USER, key[0]),
-                          f"{root}/answers/session_playlist")
-            titles = item.select("song_title").collect()
-            if titles:
-                write_parquet(wide.song_listeners(stored["user_details"], titles[0][0]),
-                              f"{root}/answers/song_listeners")
-    finally:
-        spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", auto_scan)
+    for lookup, answer in _lookups(stored):
+        with bucket_lookups(spark):
+            write_parquet(answer, f"{root}/answers/{lookup}")
     counts = {"play_extract": read_csv_text(spark, extract_path, EXTRACT_SCHEMA)}
     counts.update(stored)
     return row_counts(spark, counts)
@@ -196,3 +239,20 @@ WIDE_TABLES_LOAD_SQL = f"""SELECT 'play_extract' AS table_name, count(*) AS row_
 UNION ALL SELECT 'song_details', count(*) FROM ({PLAYS_BY_SESSION_SQL})
 UNION ALL SELECT 'song_details_user', count(*) FROM ({PLAYS_BY_USER_SESSION_SQL})
 UNION ALL SELECT 'user_details', count(*) FROM ({LISTENERS_BY_SONG_SQL})"""
+
+# The answers of the three lookups in one table; each reads one bucket.
+LOOKUP_BY_STORED_TABLE_SQL = f"""WITH {_KEY}
+SELECT 'session_item_lookup' AS lookup, (SELECT i FROM key) AS item_in_session, CAST(NULL AS INTEGER) AS user_id, artist, song_title,
+  song_length, CAST(NULL AS VARCHAR) AS user_first_name, CAST(NULL AS VARCHAR) AS user_last_name, 1 AS buckets_read FROM ({SESSION_ITEM_LOOKUP_SQL})
+UNION ALL SELECT 'session_playlist', item_in_session, {LOOKUP_USER}, artist, song_title, NULL, user_first_name, user_last_name, 1 FROM ({SESSION_PLAYLIST_SQL})
+UNION ALL SELECT 'song_listeners', NULL, user_id, NULL, song_title, NULL, user_first_name, user_last_name, 1
+  FROM ({SONG_LISTENERS_SQL}), (SELECT song_title FROM ({SESSION_ITEM_LOOKUP_SQL}))"""
+
+# Keys of the first delivery, of both, and only of the second, per lookup table.
+WIDE_TABLES_SECOND_LOAD_SQL = "\nUNION ALL\n".join(f"""SELECT '{name}' AS table_name, count(*) FILTER (first > 0) AS rows_first,
+  count(*) FILTER (first > 0 AND second > 0) AS rows_replaced, count(*) FILTER (first = 0 AND second > 0) AS rows_added, count(*) AS row_count
+FROM (SELECT count(*) FILTER (source_file < '{FIRST_BELOW}') AS first, count(*) FILTER (source_file >= '{SECOND_FROM}') AS second
+  FROM ({_VALID}) GROUP BY {key})""" for name, key in {
+    "song_details": "CAST(sessionId AS INTEGER), CAST(itemInSession AS INTEGER)",
+    "song_details_user": "CAST(userId AS INTEGER), CAST(sessionId AS INTEGER), CAST(itemInSession AS INTEGER)",
+    "user_details": "song, CAST(userId AS INTEGER)"}.items())

@@ -18,7 +18,7 @@ from starforge.operators.dedupe import distinct_rows, first_by_key
 from starforge.operators.filters import plays
 from starforge.operators.keys import unique_ids
 from starforge.operators.matching import join_on_title, join_on_title_artist
-from starforge.sinks import read_parquet, row_counts, run_concurrently, write_ordered, write_parquet, write_partitioned
+from starforge.sinks import read_parquet, read_partitioned, row_counts, run_concurrently, write_ordered, write_parquet, write_partitioned
 from starforge.specs import (
     ARRIVAL_ORDER,
     ARTISTS_SCHEMA,
@@ -181,7 +181,8 @@ def write_table(df: DataFrame, path: str, split: list[str] | None, order: list[s
 
 def read_table(spark: SparkSession, rules: str, table: str, path: str) -> DataFrame:
     """Read a lake table back with its declared schema (folder values keep their types)."""
-    return read_parquet(spark, path, LAKE_TABLES[rules][table][1])
+    _, schema, split, _ = LAKE_TABLES[rules][table]
+    return read_partitioned(spark, path, schema, split) if split else read_parquet(spark, path, schema)
 
 
 def rebuild(spark: SparkSession, rules: str, records: DataFrame, events: DataFrame, out: str) -> DataFrame:

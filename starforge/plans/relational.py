@@ -168,12 +168,12 @@ def _fact_values(matched: DataFrame, start_time, *more: str) -> DataFrame:
     )
 
 
-def _numbered(facts: DataFrame, start_id: int = 1, more: tuple = ()) -> DataFrame:
-    """Number facts densely in arrival order. They are stored first: the numbering reads its input
-    twice, and the match with the catalog should run once."""
+def _numbered(facts: DataFrame, start_id: int = 1, more: tuple = (), files_by: str = "source_file") -> DataFrame:
+    """Number facts densely in arrival order: files by ``files_by``, then lines. They are stored first:
+    the numbering reads its input twice, and the match with the catalog should run once."""
     path = write_parquet(facts, new_work_dir(facts.sparkSession, "matched-plays"))
     stored = facts.sparkSession.read.schema(facts.schema).parquet(path)
-    return dense_ids(stored, *ARRIVAL_ORDER, "songplay_id", start=start_id).select(*more, *SONGPLAYS_SCHEMA.fieldNames())
+    return dense_ids(stored, files_by, "line_in_file", "songplay_id", start=start_id).select(*more, *SONGPLAYS_SCHEMA.fieldNames())
 
 
 def match_plays(events: DataFrame, catalog: DataFrame, more: tuple = ()) -> DataFrame:
@@ -187,6 +187,13 @@ def build_songplays(events: DataFrame, catalog: DataFrame, start_id: int = 1, mo
     return _numbered(match_plays(events, catalog, more), start_id, more)
 
 
+def build_songplays_as_landed(events: DataFrame, catalog: DataFrame, start_id: int = 1) -> DataFrame:
+    """The matched plays, numbered in the order in which their files landed (``landed_at``), whatever
+    the files are named."""
+    landed = match_plays(events, catalog, ("landed_at",)).withColumn("landing", F.struct("landed_at", "source_file"))
+    return _numbered(landed, start_id, files_by="landing")
+
+
 def first_songplays(events: DataFrame, catalog: DataFrame, n: int) -> DataFrame:
     """The ``n`` facts with the smallest ids, in order. Only these are numbered, not the whole fact."""
     first = preview(match_plays(events, catalog), n, ARRIVAL_ORDER)

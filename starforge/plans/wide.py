@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starforge.functions.casts import all_cast, cast_failures
 from starforge.operators.filters import has_artist, key_lookup
 from starforge.operators.keys import upsert_rows
-from starforge.sinks import save_laid_out
+from starforge.sinks import save_laid_out, write_parquet
 from starforge.specs import CSV_COLUMNS, EXTRACT_COLUMNS, TableSpec
 
 # Numeric fields of a CSV play and the type each lookup table needs them as.
@@ -165,6 +165,17 @@ def store_lookup_table(spark: SparkSession, df: DataFrame, database: str, name:
     return spark.table(table)
 
 
+def add_to_lookup_table(spark: SparkSession, df: DataFrame, database: str, name: str, spec: TableSpec,
+                        buckets: int, root: str) -> tuple[int, int, int]:
+    """Merge rows (one per key) into a stored lookup table: its rows before, and how many of the new
+    rows replaced a stored one or came with a new key. All are counted from what is stored."""
+    table = spark.table(f"`{database}`.`{name}`")
+    before, path = table.count(), f"{root}/{name}/new-{uuid.uuid4().hex[:12]}"
+    new = spark.read.schema(df.schema).parquet(write_parquet(df, path))
+    added = store_lookup_table(spark, new, database, name, spec, buckets, root).count() - before
+    return before, new.count() - added, added
+
+
 LOOKUP_BUILDERS = {
     "song_details": plays_by_session,
     "song_details_user": plays_by_user_session,

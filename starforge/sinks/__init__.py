@@ -9,12 +9,14 @@ tasks instead of one.
 
 from __future__ import annotations
 
+import re
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from starforge.operators.dedupe import count_rows
 from starforge.operators.filters import concat_batches
@@ -27,6 +29,12 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a data set has been written to its end: Spark puts its success marker there last."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 COALESCE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
 _override_lock = threading.Lock()
 _overrides: dict = {}
@@ -56,19 +64,54 @@ def _coalescing_off(spark: SparkSession):
                 _overrides[key] = (saved, users - 1)
 
 
+def _folder_text(df: DataFrame, by: list[str], change) -> DataFrame:
+    """Change the text values of folder columns, other columns stay."""
+    text = [c for c in by if df.schema[c].dataType == StringType()]
+    return df.withColumns({c: change(F.col(c)) for c in text})
+
+
+def _as_folder(value: Column) -> Column:
+    """An empty text can't name a folder (it reads back as NULL), so it becomes '~'; to keep that apart
+    from a real '~', texts of nothing but '~' get one more."""
+    return F.when(value.rlike(r"^~*\z"), F.concat(value, F.lit("~"))).otherwise(value)
+
+
+def _from_folder(name: Column) -> Column:
+    return F.when(name.rlike(r"^~+\z"), F.substring(name, 2, 1 << 30)).otherwise(name)
+
+
 def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "overwrite") -> str:
     """Write Parquet split into one folder per value of ``by``; a NULL value gets its own folder.
+    Read it back with ``read_partitioned``.
 
     Rows are rebalanced by the folder columns over ``spark.sql.shuffle.partitions`` tasks:
     each folder's rows meet in one task (one file per folder) unless the folder is large,
     which adaptive execution splits over several tasks. Partition coalescing is off for this
     write, since merging small partitions would leave one task creating every folder.
     """
+    return _write_folders(df, path, by, mode, "static")
+
+
+def replace_folders(df: DataFrame, path: str, by: list[str]) -> str:
+    """Replace the folders for which ``df`` has rows; files in all other folders stay as they are.
+
+    ``df`` must not read from ``path``. Running it again gives the same folders.
+    """
+    return _write_folders(df, path, by, "overwrite", "dynamic")
+
+
+def _write_folders(df: DataFrame, path: str, by: list[str], mode: str, replaces: str) -> str:
     with _coalescing_off(df.sparkSession):
-        df.hint("rebalance", *by).write.mode(mode).partitionBy(*by).parquet(path)
+        (_folder_text(df, by, _as_folder).hint("rebalance", *by).write.mode(mode)
+         .option("partitionOverwriteMode", replaces).partitionBy(*by).parquet(path))
     return path
 
 
+def read_partitioned(spark: SparkSession, path: str, schema, by: list[str]) -> DataFrame:
+    """Read back what ``write_partitioned`` wrote; conditions on folder columns still skip folders."""
+    return _folder_text(read_parquet(spark, path, schema), by, _from_folder)
+
+
 def write_ordered(df: DataFrame, path: str, order: list[str], mode: str = "overwrite") -> str:
     """Write Parquet whose files, read in name order, hold rows in ``order``."""
     df.orderBy(*order).write.mode(mode).parquet(path)
@@ -90,8 +133,11 @@ CSV_WRITE_OPTIONS = {
     "encoding": "UTF-8",
 }
 # CSV has no NULL: a quoted empty field "" must read back as '', so the NULL marker on read is
-# a NUL character, which text fields do not hold.
+# a NUL character, which text fields do not hold. A record with too few or too many fields stops
+# the job; to notice those, the parser must look at all fields, also those that no one asked for.
 CSV_READ_OPTIONS = {
+    "mode": "FAILFAST",
+    "columnPruning": "false",
     "header": "true",
     "nullValue": "\u0000",
     "escape": '"',
@@ -107,12 +153,16 @@ def write_csv_quoted(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
+# Keeps line breaks inside quoted fields as they are, whatever ends the records.
+MULTI_LINE = {"multiLine": "true", "lineSep": "\n"}
+
+
 def read_csv_text(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read back what ``write_csv_quoted`` wrote, by position as text; '""' reads as ''.
 
     Fields may hold line breaks, so each file is read whole by one task.
     """
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS, multiLine="true", lineSep="\n").csv(path)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS, **MULTI_LINE).csv(path)
 
 
 def create_namespace(spark: SparkSession, name: str, location: str | None = None, reset: bool = False,
@@ -127,13 +177,17 @@ def create_namespace(spark: SparkSession, name: str, location: str | None = None
     return name
 
 
-def create_tables(spark: SparkSession, specs: list[TableSpec], database: str | None = None) -> list[str]:
-    """Create typed, empty Parquet tables if absent, in the given order (parents first)."""
+def create_tables(spark: SparkSession, specs: list[TableSpec], database: str | None = None, buckets: int = 16) -> list[str]:
+    """Create typed, empty Parquet tables if absent, in the given order (parents first), laid out by
+    their keys as ``save_laid_out`` stores them, so that loads can add to them."""
     names = []
     for spec in specs:
         name = f"{database}.{spec.name}" if database else spec.name
-        if not spark.catalog.tableExists(name):
-            spark.catalog.createTable(name, schema=spec.schema, source="parquet")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
+        layout = f" CLUSTERED BY ({', '.join(spec.distribute_by)})" if spec.distribute_by else ""
+        if layout:
+            layout += f" SORTED BY ({', '.join(spec.sort_by)})" * bool(spec.sort_by) + f" INTO {buckets} BUCKETS"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet{layout}")
         names.append(name)
     return names
 
@@ -174,6 +228,28 @@ def save_laid_out(df: DataFrame, table: str, spec: TableSpec, buckets: int, path
     return table
 
 
+@contextmanager
+def bucket_lookups(spark: SparkSession):
+    """Let lookups by a distribution key read only that key's bucket; Spark otherwise reads tables
+    without a join or aggregation as plain files."""
+    setting = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
+    saved = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, saved)
+
+
+def buckets_read(lookup: DataFrame) -> int:
+    """How many buckets of its table a lookup reads, as its physical plan says."""
+    plan = lookup._jdf.queryExecution().executedPlan().toString()
+    counts = re.findall(r"SelectedBucketsCount: (\d+) out of \d+", plan)
+    if len(counts) != 1:
+        raise ValueError(f"not a lookup in one bucketed table: {plan}")
+    return int(counts[0])
+
+
 def insert_select(df: DataFrame, table: str) -> None:
     """Append a query result to the named columns of an existing table; a rerun appends again."""
     target = df.sparkSession.table(table)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-RAW_TABLES = ("activity_log", "event_csv", "song_records", "user_dim", "song_dim", "loaded_files")
+RAW_TABLES = ("activity_log", "event_csv", "song_records", "user_dim", "song_dim", "loaded_files", "file_landings")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,6 +36,10 @@ def loaded_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "loaded_files")
 
 
+def file_landings(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "file_landings")
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
               partition_column: str | None = None, lower: int = 0, upper: int = 0,
               num_partitions: int = 1) -> DataFrame:

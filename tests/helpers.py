@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-RAW = ("activity_log", "event_csv", "song_records", "user_dim", "song_dim", "loaded_files")
+RAW = ("activity_log", "event_csv", "song_records", "user_dim", "song_dim", "loaded_files", "file_landings")
 
 
 def data_dir(name: str) -> str:
