@@ -7,6 +7,7 @@ from pyspark.sql.types import IntegerType, StringType
 from test_streaming import LANDED, land, scratch
 
 from starforge.functions.casts import is_float_text, is_int32_text
+from starforge.operators.checks import ConstraintViolation
 from starforge.plans import daily_load, relational as rel, warehouse, wide
 from starforge.sinks import create_namespace, save_laid_out
 from starforge.specs import TableSpec, struct
@@ -38,18 +39,52 @@ def test_second_load_replaces_rows_by_key_and_keeps_the_rest(spark):
     assert sorted(map(tuple, stored.collect())) == [(1, "new"), (2, "stays"), (3, "added")]
 
 
-def test_loading_by_day(spark):
+def daily_inputs(spark):
     day = "log_data/2025/12/2025-12-0{}-events-s000.json".format
     log = events(spark, [play(day(1), 0, level="free"), play(day(1), 1, song="Unknown", userId="8", ts=1764600000000),
-                         play(day(2), 0, level="paid", ts=1764700000000), play(day(2), 1, ts=1541106106796)])
-    recs = records(spark, [record("s1")])
-    users, songs = spark.createDataFrame([], USER_DIM_SCHEMA), spark.createDataFrame([], SONG_DIM_SCHEMA)
+                         play(day(2), 0, level="paid", ts=1764700000000), play(day(2), 1, ts=1541106106796), play(day(2), 2, ts=None)])
+    recs = records(spark, [record("s1"), record("s2", song_id=None)])
+    return recs, log, spark.createDataFrame([], USER_DIM_SCHEMA), spark.createDataFrame([], SONG_DIM_SCHEMA)
+
+
+def test_loading_by_day(spark):
+    recs, log, users, songs = daily_inputs(spark)
     root = scratch()
     grown = list(daily_load.load_by_day(spark, recs, log, users, songs, root))
     assert [(str(d), *n) for d, *n in grown] == [("2025-12-01", 1, 2, 2), ("2025-12-02", 2, 2, 3)]
+    star = daily_load.read_star(spark, root)
     whole = rel.build_songplays(log, rel.match_catalog(rel.build_songs(recs), rel.build_artists(recs)))
-    assert sorted(map(tuple, spark.read.parquet(f"{root}/songplays").select(whole.columns).collect())) == sorted(map(tuple, whole.collect()))
-    assert {r.user_id: r.level for r in spark.read.parquet(f"{root}/users-2025-12-02").collect()} == {"7": "paid", "8": "free"}
+    assert sorted(map(tuple, star["songplays"].collect())) == sorted(map(tuple, whole.collect()))
+    assert {r.user_id: r.level for r in star["users"].collect()} == {"7": "paid", "8": "free"}
+    assert sorted(map(tuple, star["time"].collect())) == sorted(map(tuple, rel.build_time(log).collect()))
+    assert star["loaded_files"].count() == 2 and [r.reason for r in star["rejected"].collect()] == ["play_without_ts"]
+
+
+def test_load_stopped_after_a_day_leaves_a_whole_star_and_goes_on(spark, monkeypatch):
+    inputs, root = daily_inputs(spark), scratch()
+    write = daily_load.write_parquet
+
+    def stop(df, path, mode="overwrite"):
+        if path.endswith("2025-12-02"):
+            raise RuntimeError("stopped")
+        return write(df, path, mode)
+
+    with monkeypatch.context() as m:
+        m.setattr(daily_load, "write_parquet", stop)
+        with pytest.raises(RuntimeError):
+            list(daily_load.load_by_day(spark, *inputs, root))
+    star = daily_load.read_star(spark, root)
+    assert {name: star[name].count() for name in ("songplays", "users", "time", "loaded_files", "rejected")} == {
+        "songplays": 1, "users": 2, "time": 2, "loaded_files": 1, "rejected": 0}
+    assert [n for _, *n in daily_load.load_by_day(spark, *inputs, root)] == [[1, 2, 2], [2, 2, 3]]
+
+
+def test_day_that_breaks_a_key_is_not_committed(spark):
+    recs, log, _, songs = daily_inputs(spark)
+    twice, root = spark.createDataFrame([("7", "A", "B", "F", "free"), ("7", "C", "D", "M", "free")], USER_DIM_SCHEMA), scratch()
+    with pytest.raises(ConstraintViolation, match="users.user_id"):
+        list(daily_load.load_by_day(spark, recs, log, twice, songs, root))
+    assert daily_load.committed(spark, root) == []
 
 
 def test_log_files_without_a_date_are_named_in_the_error(spark):

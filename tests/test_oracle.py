@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import assert_same_rows, data_dir, duck, duck_rows, rows_of
-from starforge.jobs import analytics, audits, lake, relational, warehouse, wide
+from starforge.jobs import analytics, audits, lake, listeners, relational, warehouse, wide
 
 # (module, job, SQL constant, columns whose values are open and so left out)
 CASES = [
@@ -59,6 +59,17 @@ CASES = [
     (audits, "dense_play_ids", "DENSE_PLAY_IDS_SQL", ()),
     (audits, "event_time_columns", "EVENT_TIME_COLUMNS_SQL", ()),
     (audits, "first_record_per_file", "FIRST_RECORD_PER_FILE_SQL", ()),
+    (lake, "lake_daily_refresh", "LAKE_DAILY_REFRESH_SQL", ()),
+    (lake, "lake_songs_resplit", "LAKE_SONGS_RESPLIT_SQL", ()),
+    (warehouse, "warehouse_reset_reload", "WAREHOUSE_RESET_RELOAD_SQL", ()),
+    (wide, "wide_tables_second_load", "WIDE_TABLES_SECOND_LOAD_SQL", ()),
+    (wide, "lookup_by_stored_table", "LOOKUP_BY_STORED_TABLE_SQL", ()),
+    (listeners, "user_level_history", "USER_LEVEL_HISTORY_SQL", ()),
+    (listeners, "catalog_gaps", "CATALOG_GAPS_SQL", ()),
+    (listeners, "listener_report", "LISTENER_REPORT_SQL", ()),
+    (listeners, "listener_retention", "LISTENER_RETENTION_SQL", ()),
+    (listeners, "song_reactions", "SONG_REACTIONS_SQL", ()),
+    (listeners, "log_archive", "LOG_ARCHIVE_SQL", ()),
     (analytics, "plays_by_day_and_level", "PLAYS_BY_DAY_AND_LEVEL_SQL", ()),
 ]
 ORDERED = {
