@@ -2,7 +2,7 @@
 
 The hashes of all lines seen so far lie in sorted runs: tables bucketed and sorted by hash. A new
 batch is anti-joined with the runs, which need no shuffle for it, and adds a run of its own new
-hashes. When a level has gathered a few runs, they are merged into one of the next level, so that
+hashes. Two runs of one level are merged into one of the next level before the next batch, so that
 the number of runs grows with the logarithm of the batches and each hash is rewritten as often.
 """
 
@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import combinations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -21,7 +23,7 @@ from starforge.llm.text_bytes import SPACES
 from starforge.session import new_work_dir
 
 MIN_LINE_CHARS = 10
-RUNS_PER_LEVEL = 3
+SORTED_SCANS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,7 @@ class Run:
 
     level: int
     table: str
+    buckets: int
 
 
 def _line_keys(text: str | None) -> list[bytes | None]:
@@ -68,39 +71,64 @@ def _drop_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["rest", "text", "n_lines", "n_dropped"])
 
 
-def _save_run(hashes: DataFrame, level: int) -> Run:
-    """Write hashes as a sorted run, in a fresh folder of the shared root.
+@contextmanager
+def _sorted_scans(spark: SparkSession):
+    """Let scans of a run say that it is sorted, so that joins merge it as it is.
+
+    Spark believes this of tables with one file to a bucket, as runs have.
+    """
+    saved = {name: spark.conf.get(name) for name in SORTED_SCANS}
+    for name, value in SORTED_SCANS.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in saved.items():
+            spark.conf.set(name, value)
+
+
+def _save_run(hashes: DataFrame, level: int, buckets: int) -> Run:
+    """Write hashes, one partition to a bucket, as a sorted run in a fresh folder of the shared root."""
+    run = Run(level, f"line_run_{uuid.uuid4().hex[:12]}", buckets)
+    (hashes.write.bucketBy(buckets, "line").sortBy("line")
+     .option("path", new_work_dir(hashes.sparkSession, run.table)).saveAsTable(run.table))
+    return run
+
+
+def _new_run(hashes: DataFrame) -> Run:
+    """Write new hashes as a run of the lowest level.
 
     It has as many buckets as Spark's shuffles have partitions, so they grow with the cluster's
     setting and a join with a run shuffles only the batch.
     """
-    spark = hashes.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    run = Run(level, f"line_run_{uuid.uuid4().hex[:12]}")
-    (hashes.repartition(buckets, "line").write.bucketBy(buckets, "line").sortBy("line")
-     .option("path", new_work_dir(spark, run.table)).saveAsTable(run.table))
-    return run
+    buckets = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _save_run(hashes.repartition(buckets, "line"), 0, buckets)
 
 
 def _compact(spark: SparkSession, runs: list[Run]) -> list[Run]:
-    """Merge the runs of every full level into one run of the next level."""
-    level = 0
-    while any(r.level >= level for r in runs):
-        full = [r for r in runs if r.level == level]
-        if len(full) >= RUNS_PER_LEVEL:
-            merged = _save_run(_all_hashes(spark, full), level + 1)
-            runs = [r for r in runs if r not in full] + [merged]
-            for run in full:
-                spark.sql(f"DROP TABLE {run.table}")  # the files of an external table stay
-        level += 1
+    """Merge two runs of one level into one of the next level, until all are of different levels."""
+    while pair := next(([a, b] for a, b in combinations(runs, 2) if a.level == b.level), None):
+        with _sorted_scans(spark):
+            merged = _save_run(_merged(spark, *pair), pair[0].level + 1, pair[0].buckets)
+        runs = [r for r in runs if r not in pair] + [merged]
+        for run in pair:
+            spark.sql(f"DROP TABLE {run.table}")  # the files of an external table stay
     return runs
 
 
-def _all_hashes(spark: SparkSession, runs: Iterable[Run]) -> DataFrame:
-    first, *rest = [spark.table(r.table) for r in runs]
-    for other in rest:
-        first = first.union(other)
-    return first
+def _merged(spark: SparkSession, a: Run, b: Run) -> DataFrame:
+    """The hashes of two runs, which share none, merged bucket by bucket without a shuffle or a sort."""
+    merged = spark.table(a.table).join(spark.table(b.table), "line", "full_outer")
+    return merged if a.buckets == b.buckets else merged.repartition(a.buckets, "line")
+
+
+def _with_seen(keys: DataFrame, runs: list[Run]) -> DataFrame:
+    """Add ``seen``: whether any run holds the line. The lines are sorted once and merged with each run in turn."""
+    keys = keys.withColumn("seen", F.lit(False))
+    for run in runs:
+        held = keys.sparkSession.table(run.table).select("line", F.lit(True).alias("held"))
+        keys = keys.join(held, "line", "left").select("line", "first", "last", (F.col("seen") | F.col("held").isNotNull()).alias("seen"))
+    return keys
 
 
 def dedup_batch(docs: DataFrame, runs: list[Run], path: str) -> tuple[DataFrame, list[Run]]:
@@ -115,19 +143,16 @@ def dedup_batch(docs: DataFrame, runs: list[Run], path: str) -> tuple[DataFrame,
     that repeat one are cleaned alike, and a row without one keeps all its lines.
     """
     spark = docs.sparkSession
+    runs = _compact(spark, runs)
     lines = (docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
              .mapInArrow(_hash_lines, "doc_id long, line binary"))
     lines_path = new_work_dir(spark, "line-hashes")
     lines.write.parquet(lines_path)
     lines = spark.read.parquet(lines_path)
 
-    # One pass over each run tells both the lines it lacks and those it holds.
-    keys = lines.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).withColumn("seen", F.lit(False))
-    for run in runs:
-        held = spark.table(run.table).select("line", F.lit(True).alias("held"))
-        keys = keys.join(held, "line", "left").select("line", "first", "last", (F.col("seen") | F.col("held").isNotNull()).alias("seen"))
     keys_path = new_work_dir(spark, "line-keys")
-    keys.write.parquet(keys_path)
+    with _sorted_scans(spark):
+        _with_seen(lines.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), runs).write.parquet(keys_path)
     keys = spark.read.parquet(keys_path)
     repeated = (lines.join(keys.where("seen OR first < last"), "line").where("seen OR doc_id > first")
                 .groupBy("doc_id").agg(F.collect_list("line").alias("repeated")))
@@ -138,7 +163,7 @@ def dedup_batch(docs: DataFrame, runs: list[Run], path: str) -> tuple[DataFrame,
     schema = StructType([rows.schema["rest"], *StructType.fromDDL("text string, n_lines long, n_dropped long").fields])
     (rows.join(repeated, "doc_id", "left").select("rest", "text", "repeated").mapInArrow(_drop_lines, schema)
      .select("rest.*", "text", "n_lines", "n_dropped").write.parquet(path))
-    return spark.read.parquet(path), _compact(spark, [*runs, _save_run(keys.where("NOT seen").select("line"), 0)])
+    return spark.read.parquet(path), [*runs, _new_run(keys.where("NOT seen").select("line"))]
 
 
 def dedup_lines(docs: DataFrame, batches: int) -> DataFrame:
