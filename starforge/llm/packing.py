@@ -79,6 +79,10 @@ def pack(docs: DataFrame, length: Column, costs: Mapping[int, float]) -> DataFra
         return pa.table([range(first, first + len(packed)), [p[0] for p in packed], [p[1] for p in packed],
                          *([[x[k] for x in p[2]] for p in packed] for k in range(3))], schema=schema)
 
-    return (docs.select(F.col("doc_id").cast("long"), F.coalesce(length, F.lit(0)).cast("long").alias("n"))
-            .groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("group"))
+    # Rows without an id are spread by their place. The stated number of partitions keeps Spark from
+    # joining groups, small in bytes but not in work, into one task.
+    spread = F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), F.monotonically_increasing_id()))
+    return (docs.select(F.col("doc_id").cast("long"), F.coalesce(length, F.lit(0)).cast("long").alias("n"),
+                        F.pmod(spread, F.lit(groups)).alias("group"))
+            .repartition(4 * groups, "group").groupBy("group")
             .applyInArrow(pack_group, "sequence_id long, capacity long, used long, doc_ids array<long>, starts array<long>, lengths array<long>"))
