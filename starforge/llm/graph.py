@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+import itertools
+
+from pyspark.sql import DataFrame, functions as F
 
 from starforge.session import new_work_dir
 
@@ -10,11 +12,11 @@ from starforge.session import new_work_dir
 def components(edges: DataFrame) -> DataFrame:
     """The component of every vertex in ``edges`` (``a``, ``b``: integers), as its smallest vertex.
 
-    In each step every vertex takes a neighbour, or itself, as its new name, and the edges between
-    names are the next graph. The choice falls on the one with the smallest hash, drawn anew for each
-    step. So about half of a chain's vertices go in a step, however they are numbered, and the steps
-    grow with the logarithm of the longest chain. Returns ``vertex`` and ``component``. Loops and
-    repeated edges are fine; vertices without edges are not in the result.
+    In each step every vertex points to its smallest neighbour, if that is smaller. The pointers are
+    followed to their end by doubling their reach, so a chain of any length takes the logarithm of
+    it, and a star one jump. The ends are the vertices of the next, much smaller graph. Returns
+    ``vertex`` and ``component``. Loops and repeated edges are fine; vertices without edges are not
+    in the result.
     """
     spark = edges.sparkSession
     root, step, named = new_work_dir(spark, "components"), 0, None
@@ -23,16 +25,20 @@ def components(edges: DataFrame) -> DataFrame:
         df.write.parquet(f"{root}/{name}-{step}")
         return spark.read.parquet(f"{root}/{name}-{step}")
 
-    def draw(vertex: str) -> Column:
-        return F.xxhash64(vertex, F.lit(step))
+    def to_the_end(pointers: DataFrame) -> DataFrame:
+        for jump in itertools.count():
+            above = pointers.select(F.col("vertex").alias("component"), F.col("component").alias("above"))
+            further = stored(pointers.select("vertex", "component").join(above, "component").select(
+                "vertex", F.col("above").alias("component"), (F.col("above") < F.col("component")).alias("moved")), f"jump-{jump}")
+            if further.where("moved").isEmpty():
+                return further.drop("moved")
+            pointers = further
 
     rest = stored(edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
     while True:
         ends = rest.select(F.col("a").alias("vertex"), F.col("b").alias("other")).union(
             rest.select(F.col("b").alias("vertex"), F.col("a").alias("other")))
-        first = ends.groupBy("vertex").agg(F.min(F.struct(draw("other").alias("draw"), "other")).alias("first"))
-        names = stored(first.select("vertex", F.when(F.col("first.draw") < draw("vertex"), F.col("first.other")).otherwise(
-            F.col("vertex")).alias("component")), "names")
+        names = to_the_end(stored(ends.groupBy("vertex").agg(F.min(F.least("vertex", "other")).alias("component")), "names"))
         if named is None:
             named = names
         else:
@@ -45,5 +51,4 @@ def components(edges: DataFrame) -> DataFrame:
         step += 1
         rest = stored(rest, "edges")
         if rest.isEmpty():
-            smallest = stored(named.groupBy("component").agg(F.min("vertex").alias("smallest")), "smallest")
-            return named.join(smallest, "component").select("vertex", F.col("smallest").alias("component"))
+            return named
