@@ -183,8 +183,8 @@ def match_plays(events: DataFrame, catalog: DataFrame, more: tuple = ()) -> Data
 
 
 def build_songplays(events: DataFrame, catalog: DataFrame, start_id: int = 1, more: tuple = ()) -> DataFrame:
-    """The matched plays, numbered densely from ``start_id`` in arrival order."""
-    return _numbered(match_plays(events, catalog, more), start_id, more)
+    """The matched plays, numbered densely from ``start_id`` in arrival order; ``more`` as in ``match_plays``."""
+    return _numbered(match_plays(events, catalog, tuple(c for c in more if c not in ARRIVAL_ORDER)), start_id, more)
 
 
 def build_songplays_as_landed(events: DataFrame, catalog: DataFrame, start_id: int = 1) -> DataFrame:

@@ -70,6 +70,7 @@ CASES = [
     (listeners, "listener_retention", "LISTENER_RETENTION_SQL", ()),
     (listeners, "song_reactions", "SONG_REACTIONS_SQL", ()),
     (listeners, "log_archive", "LOG_ARCHIVE_SQL", ()),
+    (listeners, "songs_played_together", "SONGS_PLAYED_TOGETHER_SQL", ()),
     (analytics, "plays_by_day_and_level", "PLAYS_BY_DAY_AND_LEVEL_SQL", ()),
 ]
 ORDERED = {
