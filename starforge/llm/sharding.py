@@ -10,6 +10,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from starforge.operators.keys import running_offsets
+
 # Keys in a numbering block: bounds the rows that one task sorts.
 BLOCK_KEYS = 1 << 16
 
@@ -31,18 +33,19 @@ def shard_of(key: Column, weights: Mapping[int, float]) -> Column:
 def number_in_shards(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """Add ``slot``: 0, 1, 2, ... within each ``shard``, by ascending integer ``key``.
 
-    Blocks of neighbouring keys are counted first, so that no task sorts a whole shard. Rows
+    Blocks of neighbouring keys are counted first, so that no task sorts a whole shard. With sparse
+    keys there may be as many blocks as rows, so their sizes are summed up in parallel too. Rows
     that repeat a key get slots of their own; null keys come first. A column ``slot`` is replaced.
     """
     # The rows travel as one column, so that their names can't clash with those used here.
     blocked = rows.drop("slot").select("shard", F.col(key).alias("key"), F.struct("*").alias("row")).withColumn(
         "block", F.coalesce(F.floor(F.col("key") / BLOCK_KEYS), F.lit(-(1 << 62))))
-    before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (blocked.groupBy("shard", "block").agg(F.count("*").alias("n"))
-              .select("shard", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")))
+    sizes = blocked.groupBy("shard", "block").agg(F.count("*").alias("n"))
+    starts = running_offsets(sizes, ["shard", "block"], "n", "start").drop("n")
+    shards = starts.groupBy("shard").agg(F.min("start").alias("first"))  # one row for each shard
     within = Window.partitionBy("shard", "block").orderBy("key")
-    return (blocked.withColumn("at", F.row_number().over(within) - 1).join(starts, ["shard", "block"])
-            .select("row.*", (F.col("start") + F.col("at")).cast("long").alias("slot")))
+    return (blocked.withColumn("at", F.row_number().over(within) - 1).join(starts, ["shard", "block"]).join(F.broadcast(shards), "shard")
+            .select("row.*", (F.col("start") - F.col("first") + F.col("at")).cast("long").alias("slot")))
 
 
 def write_shards(rows: DataFrame, path: str) -> None:
