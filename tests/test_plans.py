@@ -6,6 +6,7 @@ import io
 
 import pytest
 
+import builders as b
 from helpers import data_dir
 from starforge.jobs import audits, lake, relational, warehouse, wide
 from starforge.plans import lake as lake_plan, relational as rel, wide as wide_plan
@@ -112,3 +113,13 @@ def test_split_lake_table_prunes_folders(spark):
     plan = plan_of(lake_plan.read_table(spark, "sql", "time", path).where(F.col("month") == 12))
     scan = next(line for line in plan.splitlines() if "PartitionFilters" in line)
     assert "month" in scan.split("PartitionFilters")[1]
+
+
+def test_lake_fact_stores_the_pairs_of_a_shared_title_in_little_room(spark, tmp_path):
+    """Every play pairs with every song of its title; what repeats in the pairs must not fill the disk."""
+    plays = b.events(spark, [b.play("log_data/a.json", k, ts=1541106106796 + 1000 * k) for k in range(300)])
+    songs = b.records(spark, [b.record(f"song_data/{k}.json", song_id=f"SO{k}", artist_id=f"AR{k}") for k in range(300)])
+    path = lake_plan.write_table(lake_plan.songplays_df(plays, songs), f"file://{tmp_path}/songplays", lake_plan.FACT_SPLIT, None, gather=False)
+    stored = lake_plan.read_table(spark, "df", "songplays", path)
+    assert stored.select("start_time", "song_id").distinct().count() == stored.select("songplay_id").distinct().count() == 90_000
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < 2 * 90_000
