@@ -9,7 +9,7 @@ import pytest
 import builders as b
 from helpers import data_dir
 from starforge.jobs import audits, lake, relational, warehouse, wide
-from starforge.plans import lake as lake_plan, relational as rel, wide as wide_plan
+from starforge.plans import lake as lake_plan, relational as rel, warehouse as warehouse_plan, wide as wide_plan
 from starforge.sources import tables as raw
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -123,3 +123,20 @@ def test_lake_fact_stores_the_pairs_of_a_shared_title_in_little_room(spark, tmp_
     stored = lake_plan.read_table(spark, "df", "songplays", path)
     assert stored.select("start_time", "song_id").distinct().count() == stored.select("songplay_id").distinct().count() == 90_000
     assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < 2 * 90_000
+
+
+def test_warehouse_fact_stores_the_pairs_of_a_shared_title_in_little_room(spark, tmp_path):
+    plays = b.events(spark, [b.play("log_data/a.json", k, ts=1541106106796 + 1000 * k) for k in range(300)])
+    songs = b.records(spark, [b.record(f"song_data/{k}.json", song_id=f"SO{k}", artist_id=f"AR{k}") for k in range(300)])
+    sizes = warehouse_plan.run_staged_load(spark, plays, songs, "warehouse_of_one_title", f"file://{tmp_path}")
+    assert dict(sizes.collect())["songplays"] == 90_000
+    assert sum(f.stat().st_size for f in (tmp_path / "songplays").rglob("*.parquet")) < 6 * 90_000
+
+
+def test_warehouse_fact_holds_a_play_once_when_its_song_has_two_titles(spark):
+    """Two plays of one second that differ in nothing but the title's spelling are one fact."""
+    plays = b.events(spark, [b.play("log_data/a.json", k, song=title) for k, title in enumerate(["Song A", "Song A ", "Song B"])])
+    songs = b.records(spark, [b.record(f"song_data/{k}.json", song_id=song, title=title)
+                              for k, (song, title) in enumerate([("SO1", "Song A"), ("SO1", "Song A "), ("SO2", "Song B"), ("SO3", None)])])
+    facts = warehouse_plan.build_songplays(warehouse_plan.stage_events(plays), warehouse_plan.stage_songs(songs)[0])
+    assert sorted(r.song_id for r in facts.collect()) == ["SO1", "SO2"]
