@@ -18,7 +18,17 @@ from starforge.operators.dedupe import distinct_rows, first_by_key
 from starforge.operators.filters import plays
 from starforge.operators.keys import unique_ids
 from starforge.operators.matching import join_on_title, join_on_title_artist
-from starforge.sinks import read_parquet, read_partitioned, row_counts, run_concurrently, write_ordered, write_parquet, write_partitioned
+from starforge.sinks import (
+    read_parquet,
+    read_partitioned,
+    read_small_folders,
+    row_counts,
+    run_concurrently,
+    write_ordered,
+    write_parquet,
+    write_partitioned,
+    write_small_folders,
+)
 from starforge.specs import (
     ARRIVAL_ORDER,
     ARTISTS_SCHEMA,
@@ -176,6 +186,8 @@ def build(rules: str, table: str, records: DataFrame, events: DataFrame) -> Data
 
 def write_table(df: DataFrame, path: str, split: list[str] | None, order: list[str] | None, gather: bool = True) -> str:
     """Replace a lake table: split into folders (see ``write_partitioned`` for ``gather``), ordered, or plain."""
+    if split == SONGS_SPLIT:
+        return write_small_folders(df, path, split)
     if split:
         return write_partitioned(df, path, split, gather=gather)
     if order:
@@ -186,6 +198,8 @@ def write_table(df: DataFrame, path: str, split: list[str] | None, order: list[s
 def read_table(spark: SparkSession, rules: str, table: str, path: str) -> DataFrame:
     """Read a lake table back with its declared schema (folder values keep their types)."""
     _, schema, split, _ = LAKE_TABLES[rules][table]
+    if split == SONGS_SPLIT:
+        return read_small_folders(spark, path, schema)
     return read_partitioned(spark, path, schema, split) if split else read_parquet(spark, path, schema)
 
 

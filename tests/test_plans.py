@@ -3,6 +3,7 @@ pruning reach the Parquet scan."""
 
 import contextlib
 import io
+from collections import Counter
 
 import pytest
 
@@ -10,7 +11,9 @@ import builders as b
 from helpers import data_dir
 from starforge.jobs import audits, lake, relational, warehouse, wide
 from starforge.plans import lake as lake_plan, relational as rel, warehouse as warehouse_plan, wide as wide_plan
+from starforge.sinks import write_partitioned
 from starforge.sources import tables as raw
+from starforge.specs import SONGS_SCHEMA
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 PAIR_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -140,3 +143,21 @@ def test_warehouse_fact_holds_a_play_once_when_its_song_has_two_titles(spark):
                               for k, (song, title) in enumerate([("SO1", "Song A"), ("SO1", "Song A "), ("SO2", "Song B"), ("SO3", None)])])
     facts = warehouse_plan.build_songplays(warehouse_plan.stage_events(plays), warehouse_plan.stage_songs(songs)[0])
     assert sorted(r.song_id for r in facts.collect()) == ["SO1", "SO2"]
+
+
+def test_small_folders_are_named_as_spark_names_them_and_read_in_few_tasks(spark, tmp_path):
+    odd = ["AR1", None, "", "~", "~~", "a/b=c%d", "é [x] \"q\"", *(f"AR{k}" for k in range(100, 160))]
+    rows = [(f"S{k}", "t", artist, k % 2 or None, 1.5) for k, artist in enumerate(odd * 2)] + [("S0", "t", "AR1", None, 1.5)]
+    songs = spark.createDataFrame(rows, SONGS_SCHEMA)
+    lake_plan.write_table(songs, f"file://{tmp_path}/songs", lake_plan.SONGS_SPLIT, None)
+    write_partitioned(songs, f"file://{tmp_path}/plain", lake_plan.SONGS_SPLIT)
+
+    def folders(name):
+        return {str(f.parent.relative_to(tmp_path / name)) for f in (tmp_path / name).rglob("*.parquet")}
+
+    assert folders("songs") == folders("plain") and (tmp_path / "songs/_SUCCESS").exists()
+    got = lake_plan.read_table(spark, "sql", "songs", f"file://{tmp_path}/songs")
+    assert Counter(map(tuple, got.collect())) == Counter(rows)
+    assert got.rdd.getNumPartitions() <= 8 < len(folders("songs"))
+    lake_plan.write_table(songs.limit(0), f"file://{tmp_path}/songs", lake_plan.SONGS_SPLIT, None)
+    assert lake_plan.read_table(spark, "sql", "songs", f"file://{tmp_path}/songs").count() == 0
