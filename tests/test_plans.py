@@ -5,6 +5,7 @@ import contextlib
 import io
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 import builders as b
@@ -161,3 +162,11 @@ def test_small_folders_are_named_as_spark_names_them_and_read_in_few_tasks(spark
     assert got.rdd.getNumPartitions() <= 8 < len(folders("songs"))
     lake_plan.write_table(songs.limit(0), f"file://{tmp_path}/songs", lake_plan.SONGS_SPLIT, None)
     assert lake_plan.read_table(spark, "sql", "songs", f"file://{tmp_path}/songs").count() == 0
+
+
+def test_warehouse_fact_is_stored_as_its_table_was_created(spark, tmp_path):
+    """Options of a writer that adds to a stored table don't count; the table's own must say how to encode pairs."""
+    plays, songs = b.events(spark, [b.play("log_data/a.json", 0)]), b.records(spark, [b.record("song_data/a.json")])
+    warehouse_plan.run_staged_load(spark, plays, songs, "warehouse_of_one_play", f"file://{tmp_path}")
+    (stored,) = (tmp_path / "songplays").rglob("*.parquet")
+    assert pq.read_metadata(stored).row_group(0).column(0).compression == "ZSTD"
