@@ -11,7 +11,7 @@ import pytest
 import builders as b
 from helpers import data_dir
 from starforge.jobs import audits, lake, relational, warehouse, wide
-from starforge.plans import lake as lake_plan, relational as rel, warehouse as warehouse_plan, wide as wide_plan
+from starforge.plans import lake as lake_plan, lake_refresh, relational as rel, warehouse as warehouse_plan, wide as wide_plan
 from starforge.sinks import write_partitioned
 from starforge.sources import tables as raw
 from starforge.specs import SONGS_SCHEMA
@@ -170,3 +170,13 @@ def test_warehouse_fact_is_stored_as_its_table_was_created(spark, tmp_path):
     warehouse_plan.run_staged_load(spark, plays, songs, "warehouse_of_one_play", f"file://{tmp_path}")
     (stored,) = (tmp_path / "songplays").rglob("*.parquet")
     assert pq.read_metadata(stored).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_lake_refresh_keeps_the_pairs_of_a_shared_title_apart_in_little_room(spark, tmp_path):
+    plays = [b.play(f"log_data/{k % 2}.json", k, ts=1541106106796 + 1000 * k) for k in range(300)]
+    songs = b.records(spark, [b.record(f"song_data/{k}.json", song_id=f"SO{k}", artist_id=f"AR{k}") for k in range(300)])
+    root, stage = f"file://{tmp_path}/lake", f"file://{tmp_path}/stage"
+    lake_plan.rebuild(spark, "df", songs, b.events(spark, plays[::2]), root)
+    lake_refresh.refresh(spark, root, stage, songs, b.events(spark, plays[1::2]))
+    assert lake_plan.read_table(spark, "df", "songplays", f"{root}/songplays").count() == 90_000
+    assert sum(f.stat().st_size for f in (tmp_path / "stage/songplays-merged").rglob("*.parquet")) < 2 * 90_000
