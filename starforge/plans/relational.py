@@ -194,9 +194,21 @@ def build_songplays_as_landed(events: DataFrame, catalog: DataFrame, start_id: i
     return _numbered(landed, start_id, files_by="landing")
 
 
+# How many plays are looked at first for the first facts.
+FIRST_PLAYS = 1000
+
+
 def first_songplays(events: DataFrame, catalog: DataFrame, n: int) -> DataFrame:
-    """The ``n`` facts with the smallest ids, in order. Only these are numbered, not the whole fact."""
-    first = preview(match_plays(events, catalog), n, ARRIVAL_ORDER)
+    """The ``n`` facts with the smallest ids, in order. Only these are numbered, not the whole fact.
+
+    They mostly lie among the earliest plays, so these are matched first, and the whole log only if they
+    hold fewer than ``n`` facts.
+    """
+    earliest = timed_plays(events).orderBy(*ARRIVAL_ORDER).limit(FIRST_PLAYS)
+    path = write_parquet(earliest, new_work_dir(events.sparkSession, "earliest-plays"))
+    first = preview(match_plays(events.sparkSession.read.schema(earliest.schema).parquet(path), catalog), n, ARRIVAL_ORDER)
+    if first.count() < n:
+        first = preview(match_plays(events, catalog), n, ARRIVAL_ORDER)
     place = F.row_number().over(Window.orderBy(*ARRIVAL_ORDER)).cast("long")
     return first.withColumn("songplay_id", place).select(*SONGPLAYS_SCHEMA.fieldNames()).orderBy("songplay_id")
 

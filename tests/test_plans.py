@@ -180,3 +180,12 @@ def test_lake_refresh_keeps_the_pairs_of_a_shared_title_apart_in_little_room(spa
     lake_refresh.refresh(spark, root, stage, songs, b.events(spark, plays[1::2]))
     assert lake_plan.read_table(spark, "df", "songplays", f"{root}/songplays").count() == 90_000
     assert sum(f.stat().st_size for f in (tmp_path / "stage/songplays-merged").rglob("*.parquet")) < 2 * 90_000
+
+
+def test_preview_looks_beyond_the_earliest_plays_only_if_it_must(spark):
+    catalog = rel.catalog_of(b.records(spark, [b.record("song_data/a.json")]))
+    hits = b.events(spark, [b.play("log_data/b.json", k, sessionId=k) for k in range(7)])
+    assert "log_data/b.json" not in plan_of(rel.first_songplays(hits, catalog, 5)) and "earliest-plays" in plan_of(rel.first_songplays(hits, catalog, 5))
+    misses = b.events(spark, [b.play("log_data/a.json", k, song="unknown") for k in range(rel.FIRST_PLAYS)])
+    got = rel.first_songplays(misses.unionByName(hits), catalog, 5).collect()
+    assert [(r.songplay_id, r.session_id) for r in got] == [(k + 1, k) for k in range(5)]
