@@ -21,7 +21,7 @@ from starforge.functions.time import (
 from starforge.functions.numeric import round_half_up_int
 from starforge.operators.dedupe import first_by_key
 from starforge.operators.filters import known_user, plays
-from starforge.operators.keys import dense_ids, insert_ignore
+from starforge.operators.keys import dense_ids_in_place, insert_ignore
 from starforge.operators.matching import (
     attach_artist_name,
     lookup_song,
@@ -173,7 +173,7 @@ def _numbered(facts: DataFrame, start_id: int = 1, more: tuple = (), files_by: s
     the numbering reads its input twice, and the match with the catalog should run once."""
     path = write_parquet(facts, new_work_dir(facts.sparkSession, "matched-plays"))
     stored = facts.sparkSession.read.schema(facts.schema).parquet(path)
-    return dense_ids(stored, files_by, "line_in_file", "songplay_id", start=start_id).select(*more, *SONGPLAYS_SCHEMA.fieldNames())
+    return dense_ids_in_place(stored, files_by, "line_in_file", "songplay_id", start=start_id).select(*more, *SONGPLAYS_SCHEMA.fieldNames())
 
 
 def match_plays(events: DataFrame, catalog: DataFrame, more: tuple = ()) -> DataFrame:

@@ -20,6 +20,18 @@ def test_dense_ids_start_after_stored_maximum(spark):
     assert sorted(r.id for r in keys.dense_ids(df, "source_file", "line_in_file", "id", start=41).collect()) == [41, 42]
 
 
+def test_ids_in_place_equal_dense_ids_without_shuffling_rows(spark):
+    far = [("a", i) for i in (0, 1, 63, 64, 127, 16383, 16384, 70000)] + [("b", i) for i in range(5, 400, 3)]
+    for rows in (far, far + [("a", 63), ("a", 63), ("b", 8), (None, 3), ("b", None)]):
+        df = spark.createDataFrame(rows, "source_file string, line_in_file int").withColumn("wide", F.col("line_in_file") * 2).repartition(5)
+        got = keys.dense_ids_in_place(df, "source_file", "line_in_file", "id", start=7)
+        want = keys.dense_ids(df, "source_file", "line_in_file", "id", start=7)
+        assert sorted(got.select("id", *df.columns).collect()) == sorted(want.select("id", *df.columns).collect())
+    stored = spark.createDataFrame(far, "source_file string, line_in_file int")
+    plan = keys.dense_ids_in_place(stored, "source_file", "line_in_file", "id")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Window" not in plan.split("BroadcastExchange")[0]
+
+
 def test_first_and_last_by_key_follow_order(spark):
     df = spark.createDataFrame([("k", "b", 2, "late"), ("k", "a", 9, "early"), (None, "a", 1, "null-key")],
                                "k string, f string, n int, v string")
