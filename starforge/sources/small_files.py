@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 ROWS_AT_ONCE = 5000
 
 
-def read_small_files(spark: SparkSession, root: str, ending: str, read: Callable[[pafs.FileSystem, str], pa.Table | None],
+def read_small_files(spark: SparkSession, root: str, ending: str, read: Callable[[pafs.FileSystem, str], pa.Table],
                      schema) -> DataFrame:
     """All rows that ``read`` finds in the files below ``root``, at any depth, whose names have this ``ending``.
 
@@ -51,7 +51,7 @@ def read_small_files(spark: SparkSession, root: str, ending: str, read: Callable
                     left.extend(entries(fs, path))
                     continue
                 table = read(fs, path)
-                if table is not None and table.num_rows:
+                if table.num_rows:
                     tables.append(table)
                     size += table.num_rows
                 if size >= ROWS_AT_ONCE:

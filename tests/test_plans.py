@@ -164,6 +164,13 @@ def test_small_folders_are_named_as_spark_names_them_and_read_in_few_tasks(spark
     assert lake_plan.read_table(spark, "sql", "songs", f"file://{tmp_path}/songs").count() == 0
 
 
+def test_files_of_small_folders_are_not_listed_on_the_driver(spark, tmp_path):
+    songs = spark.createDataFrame([(f"S{k}", "t", f"AR{k}", 2000, None) for k in range(9)], SONGS_SCHEMA)
+    path = lake_plan.write_table(songs, f"file://{tmp_path}/songs", lake_plan.SONGS_SPLIT, None)
+    stored = lake_plan.read_table(spark, "sql", "songs", path)
+    assert not stored.inputFiles() and sorted(stored.collect()) == sorted(songs.collect())
+
+
 def test_warehouse_fact_is_stored_as_its_table_was_created(spark, tmp_path):
     """Options of a writer that adds to a stored table don't count; the table's own must say how to encode pairs."""
     plays, songs = b.events(spark, [b.play("log_data/a.json", 0)]), b.records(spark, [b.record("song_data/a.json")])
