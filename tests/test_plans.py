@@ -12,9 +12,9 @@ import builders as b
 from helpers import data_dir
 from starforge.jobs import audits, lake, relational, warehouse, wide
 from starforge.plans import lake as lake_plan, lake_refresh, relational as rel, warehouse as warehouse_plan, wide as wide_plan
-from starforge.sinks import write_partitioned
+from starforge.sinks import add_multiplied, create_namespace, create_tables, write_partitioned
 from starforge.sources import tables as raw
-from starforge.specs import SONGS_SCHEMA
+from starforge.specs import SONGS_SCHEMA, WAREHOUSE_STAR
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 PAIR_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -179,6 +179,20 @@ def test_warehouse_fact_is_stored_as_its_table_was_created(spark, tmp_path):
     assert pq.read_metadata(stored).row_group(0).column(0).compression == "ZSTD"
 
 
+def test_multiplied_rows_are_added_to_sorted_buckets_as_they_come(spark, tmp_path):
+    """They come sorted. A sort of so many and so wide rows would fill the disk; here it would show, as they descend."""
+    spec, table = WAREHOUSE_STAR["songplays"], "multiplied_rows.songplays"
+    create_namespace(spark, "multiplied_rows", f"file://{tmp_path}")
+    create_tables(spark, [spec], "multiplied_rows", 4, ("songplays",))
+    for start in (0, 1000):
+        ids = spark.range(start, start + 400, 1, 2).selectExpr("5000 - id AS songplay_id", "concat('SO', id % 40) AS song_id")
+        add_multiplied(ids.selectExpr(*(c if c in ids.columns else f"CAST(NULL AS {spec.schema[c].dataType.simpleString()}) AS {c}" for c in spec.columns)), table, spec, 4)
+    files = [pq.read_table(f)["songplay_id"].to_pylist() for f in tmp_path.rglob("*.parquet")]
+    assert len(files) == 2 * 2 * 4 and all(ids == sorted(ids, reverse=True) for ids in files)
+    assert spark.table(table).select("songplay_id").distinct().count() == sum(map(len, files)) == 800
+    assert [t.name for t in spark.catalog.listTables("multiplied_rows")] == ["songplays"]
+
+
 def test_lake_refresh_keeps_the_pairs_of_a_shared_title_apart_in_little_room(spark, tmp_path):
     plays = [b.play(f"log_data/{k % 2}.json", k, ts=1541106106796 + 1000 * k) for k in range(300)]
     songs = b.records(spark, [b.record(f"song_data/{k}.json", song_id=f"SO{k}", artist_id=f"AR{k}") for k in range(300)])
