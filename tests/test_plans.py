@@ -171,6 +171,21 @@ def test_files_of_small_folders_are_not_listed_on_the_driver(spark, tmp_path):
     assert not stored.inputFiles() and sorted(stored.collect()) == sorted(songs.collect())
 
 
+@pytest.fixture
+def songs_of_three_folders(spark, tmp_path):
+    records = [b.record(f"song_data/{k}.json", song_id=f"SO{k}", artist_id=artist, year=year)
+               for k, (artist, year) in enumerate([("AR1", 1999), ("AR1", 1999), (None, 1999), ("AR1", 0)])]
+    b.records(spark, records).write.parquet(f"{tmp_path}/song_records.parquet")
+    b.events(spark, [b.play("log_data/a.json", 0)]).write.parquet(f"{tmp_path}/activity_log.parquet")
+    return str(tmp_path)
+
+
+def test_songs_in_small_folders_are_read_once_for_a_new_split(spark, songs_of_three_folders):
+    split = lake.lake_songs_resplit(spark, songs_of_three_folders)
+    assert "MapInArrow" not in plan_of(split)
+    assert sorted(map(tuple, split.select("year", "rows", "folders_before").collect())) == [(0, 1, 1), (1999, 3, 2)]
+
+
 def test_warehouse_fact_is_stored_as_its_table_was_created(spark, tmp_path):
     """Options of a writer that adds to a stored table don't count; the table's own must say how to encode pairs."""
     plays, songs = b.events(spark, [b.play("log_data/a.json", 0)]), b.records(spark, [b.record("song_data/a.json")])
