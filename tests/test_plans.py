@@ -186,6 +186,12 @@ def test_songs_in_small_folders_are_read_once_for_a_new_split(spark, songs_of_th
     assert sorted(map(tuple, split.select("year", "rows", "folders_before").collect())) == [(0, 1, 1), (1999, 3, 2)]
 
 
+def test_folder_census_reads_tables_for_no_sizes_that_it_does_not_return(spark, songs_of_three_folders, monkeypatch):
+    monkeypatch.setattr(lake_plan, "row_counts", lambda *tables: None)
+    census = lake.lake_partition_census(spark, songs_of_three_folders).where("table_name = 'songs'")
+    assert sorted((r.year, r.artist_id or "", r["rows"]) for r in census.collect()) == [(0, "AR1", 1), (1999, "", 1), (1999, "AR1", 2)]
+
+
 def test_warehouse_fact_is_stored_as_its_table_was_created(spark, tmp_path):
     """Options of a writer that adds to a stored table don't count; the table's own must say how to encode pairs."""
     plays, songs = b.events(spark, [b.play("log_data/a.json", 0)]), b.records(spark, [b.record("song_data/a.json")])
